@@ -260,8 +260,17 @@ def usable_coordinates(lat: Column, lng: Column) -> Column:
             & (lat != 0) & (lng != 0) & lat.between(-90.0, 90.0) & lng.between(-180.0, 180.0))
 
 
+def _sql_literal(v) -> str:
+    return f"{v!r}D" if isinstance(v, float) else str(int(v))
+
+
 def _lookup(values, index: Column) -> Column:
-    return F.try_element_at(F.lit(values), (index + F.lit(1)).cast("int"))
+    """values[index] (0-based) from a constant array; null outside the array.
+
+    The array is written as one SQL literal so that building it costs one call, not one
+    per element."""
+    array = F.expr("array(" + ", ".join(_sql_literal(v) for v in values) + ")")
+    return F.try_element_at(array, (index + F.lit(1)).cast("int"))
 
 
 def _pos(a: Column) -> Column:
@@ -279,7 +288,8 @@ def with_h3_cell(df: DataFrame, lat: str = "latitude", lng: str = "longitude",
 
     The cell is null when a coordinate is null, NaN, exactly 0 or out of range.  The work is
     a chain of projections so that no expression is repeated; Catalyst keeps them in one
-    whole-stage-codegen stage with the rest of the row pipeline.
+    whole-stage-codegen stage with the rest of the row pipeline.  Avoid filtering on the
+    result directly: predicate pushdown would inline the whole chain into the filter.
     """
     if not 0 <= resolution <= MAX_RESOLUTION:
         raise ValueError(f"H3 resolution must be within 0..15, got {resolution}")
@@ -293,25 +303,26 @@ def with_h3_cell(df: DataFrame, lat: str = "latitude", lng: str = "longitude",
     ok = usable_coordinates(latc, lngc)
     rlat = F.when(ok, F.radians(latc))
     rlng = F.when(ok, F.radians(lngc))
-    df = df.select(*cols, rlat.alias(f"{t}lat"), rlng.alias(f"{t}lng"))
-    df = df.select("*", (F.cos(c("lat")) * F.cos(c("lng"))).alias(f"{t}x"),
-                   (F.cos(c("lat")) * F.sin(c("lng"))).alias(f"{t}y"), F.sin(c("lat")).alias(f"{t}z"))
+    stages = [rlat.alias(f"{t}lat"), rlng.alias(f"{t}lng")]
+    stages += [(F.cos(c("lat")) * F.cos(c("lng"))).alias(f"{t}x"),
+                   (F.cos(c("lat")) * F.sin(c("lng"))).alias(f"{t}y"), F.sin(c("lat")).alias(f"{t}z")]
 
     # Nearest face centre (smallest squared chord), lowest face on a tie.
     cands = []
     for f, (flat, flng) in enumerate(FACE_CENTERS):
         fx, fy, fz = math.cos(flat) * math.cos(flng), math.cos(flat) * math.sin(flng), math.sin(flat)
-        sqd = (c("x") - F.lit(fx)) ** 2 + (c("y") - F.lit(fy)) ** 2 + (c("z") - F.lit(fz)) ** 2
-        cands.append(F.struct(sqd.alias("d"), F.lit(f).alias("f")))
-    df = df.select("*", F.array_min(F.array(*cands)).alias(f"{t}best"))
+        sqd = " + ".join(f"({t}{a} - {_sql_literal(v)}) * ({t}{a} - {_sql_literal(v)})"
+                         for a, v in (("x", fx), ("y", fy), ("z", fz)))
+        cands.append(f"named_struct('d', {sqd}, 'f', {f})")
+    stages.append(F.expr("array_min(array(" + ", ".join(cands) + "))").alias(f"{t}best"))
     face = c("best.f")
     flat = _lookup([p[0] for p in FACE_CENTERS], face)
     flng = _lookup([p[1] for p in FACE_CENTERS], face)
     axis = _lookup(FACE_I_AXIS_AZIMUTH, face)
-    df = df.select("*", face.alias(f"{t}face"), F.acos(F.lit(1.0) - c("best.d") / F.lit(2.0)).alias(f"{t}r"),
+    stages += [face.alias(f"{t}face"), F.acos(F.lit(1.0) - c("best.d") / F.lit(2.0)).alias(f"{t}r"),
                    F.atan2(F.cos(c("lat")) * F.sin(c("lng") - flng),
                            F.cos(flat) * F.sin(c("lat")) - F.sin(flat) * F.cos(c("lat")) * F.cos(c("lng") - flng)
-                           ).alias(f"{t}az"), axis.alias(f"{t}axis"))
+                           ).alias(f"{t}az"), axis.alias(f"{t}axis")]
 
     # Gnomonic projection onto the face plane, in units of the resolution's hex spacing.
     theta = _pos(c("axis") - _pos(c("az")))
@@ -320,22 +331,22 @@ def with_h3_cell(df: DataFrame, lat: str = "latitude", lng: str = "longitude",
     radius = F.tan(c("r")) / F.lit(RES0_GNOMONIC_UNIT)
     for _ in range(resolution):
         radius = radius * F.lit(SQRT7)
-    df = df.select("*", theta.alias(f"{t}theta"), radius.alias(f"{t}rho"))
-    df = df.select("*", (c("rho") * F.cos(c("theta"))).alias(f"{t}hx"),
-                   (c("rho") * F.sin(c("theta"))).alias(f"{t}hy"))
+    stages += [theta.alias(f"{t}theta"), radius.alias(f"{t}rho")]
+    stages += [(c("rho") * F.cos(c("theta"))).alias(f"{t}hx"),
+                   (c("rho") * F.sin(c("theta"))).alias(f"{t}hy")]
 
     # Nearest hex centre: cube rounding in a 60-degree axis pair (i, i + j).
     jf = c("hy") / F.lit(math.sqrt(3) / 2)
     i_f = c("hx") + jf / F.lit(2.0)
-    df = df.select("*", (i_f - jf).alias(f"{t}q"), jf.alias(f"{t}s"), (-i_f).alias(f"{t}u"))
-    df = df.select("*", *[F.floor(c(n) + F.lit(0.5)).alias(f"{t}{n}r") for n in ("q", "s", "u")])
+    stages += [(i_f - jf).alias(f"{t}q"), jf.alias(f"{t}s"), (-i_f).alias(f"{t}u")]
+    stages += [F.floor(c(n) + F.lit(0.5)).alias(f"{t}{n}r") for n in ("q", "s", "u")]
     dq, ds, du = (F.abs(c(f"{n}r") - c(n)) for n in ("q", "s", "u"))
     qr = F.when((dq > ds) & (dq > du), -c("sr") - c("ur")).otherwise(c("qr"))
     sr = F.when((dq > ds) & (dq > du), c("sr")).when(ds > du, -c("qr") - c("ur")).otherwise(c("sr"))
-    df = df.select("*", qr.alias(f"{t}qf"), sr.alias(f"{t}sf"))
+    stages += [qr.alias(f"{t}qf"), sr.alias(f"{t}sf")]
     i, j, k = _normalized(c("qf") + c("sf"), c("sf"), F.lit(0).cast("long"))
     level = resolution
-    df = df.select("*", i.alias(f"{t}i{level}"), j.alias(f"{t}j{level}"), k.alias(f"{t}k{level}"))
+    stages += [i.alias(f"{t}i{level}"), j.alias(f"{t}j{level}"), k.alias(f"{t}k{level}")]
 
     # Walk up the aperture-7 hierarchy, recording the digit of each resolution.
     for r in range(resolution, 0, -1):
@@ -346,7 +357,7 @@ def with_h3_cell(df: DataFrame, lat: str = "latitude", lng: str = "longitude",
         else:
             ni, nj = F.round((a * 2 + b) / F.lit(7.0)), F.round((b * 3 - a) / F.lit(7.0))
         pi, pj, pk = _normalized(ni.cast("long"), nj.cast("long"), F.lit(0).cast("long"))
-        df = df.select("*", pi.alias(f"{t}i{r - 1}"), pj.alias(f"{t}j{r - 1}"), pk.alias(f"{t}k{r - 1}"))
+        stages += [pi.alias(f"{t}i{r - 1}"), pj.alias(f"{t}j{r - 1}"), pk.alias(f"{t}k{r - 1}")]
         pi, pj, pk = c(f"i{r - 1}"), c(f"j{r - 1}"), c(f"k{r - 1}")
         if r % 2 == 1:
             mi, mj, mk = pi * 3 + pj, pj * 3 + pk, pi + pk * 3
@@ -354,17 +365,17 @@ def with_h3_cell(df: DataFrame, lat: str = "latitude", lng: str = "longitude",
             mi, mj, mk = pi * 3 + pk, pi + pj * 3, pj + pk * 3
         mi, mj, mk = _normalized(mi, mj, mk)
         di, dj, dk = _normalized(ci - mi, cj - mj, ck - mk)
-        df = df.select("*", (di * 4 + dj * 2 + dk).alias(f"{t}d{r}"))
+        stages.append((di * 4 + dj * 2 + dk).alias(f"{t}d{r}"))
 
     # Base cell and rotation into the base cell's home frame.
     i0, j0, k0 = c("i0"), c("j0"), c("k0")
     in_range = (i0 <= 2) & (j0 <= 2) & (k0 <= 2)
     idx = F.when(in_range, c("face") * 27 + i0 * 9 + j0 * 3 + k0)
-    df = df.select("*", _lookup(FACE_TABLE_BASE, idx).alias(f"{t}base"), _lookup(FACE_TABLE_ROT, idx).alias(f"{t}rot"))
+    stages += [_lookup(FACE_TABLE_BASE, idx).alias(f"{t}base"), _lookup(FACE_TABLE_ROT, idx).alias(f"{t}rot")]
     lead = F.coalesce(*[F.when(c(f"d{r}") != 0, c(f"d{r}")) for r in range(1, resolution + 1)], F.lit(0))
     kind = F.when(_lookup(_IS_PENTAGON, c("base")) == 1,
                   F.when(_lookup(_CW_FLAG, c("base") * 20 + c("face")) == 1, 2).otherwise(1)).otherwise(0)
-    df = df.select("*", _lookup(_TOTAL_ROTATION, kind * 42 + lead * 6 + c("rot")).alias(f"{t}turn"))
+    stages.append(_lookup(_TOTAL_ROTATION, kind * 42 + lead * 6 + c("rot")).alias(f"{t}turn"))
 
     fixed = (1 << 59) | (resolution << 52)
     for r in range(resolution + 1, MAX_RESOLUTION + 1):
@@ -374,6 +385,8 @@ def with_h3_cell(df: DataFrame, lat: str = "latitude", lng: str = "longitude",
         digit = _lookup(_DIGIT_ROTATED, c("turn") * 7 + c(f"d{r}")).cast("long")
         parts.append(digit * F.lit(1 << (3 * (MAX_RESOLUTION - r))))
     cell = F.when(c("base").isNotNull(), F.lower(F.hex(reduce(lambda x, y: x + y, parts))))
-    df = df.select("*", cell.alias(f"{t}cell"))
-    keep = [F.col(f"`{x}`") for x in df.columns if not x.startswith(t)]
-    return df.select(*keep, c("cell").alias(out))
+    stages.append(cell.alias(out))
+    # One projection: later stages refer to earlier ones by alias (lateral column aliases),
+    # which Spark splits into a chain of Project nodes without repeating any expression.
+    names = [f"`{x}`" for x in df.columns if x != out]
+    return df.select(*cols, *stages).select(*names, out)

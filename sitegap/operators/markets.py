@@ -44,7 +44,11 @@ def build_markets(clean: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> Dat
 
     A single hash aggregation: partial aggregates are built map-side, so a hot cell or
     postal code costs one row per partition in the shuffle, not one per listing."""
-    rows = indexed_rows(clean, resolution)
+    return aggregate_markets(indexed_rows(clean, resolution))
+
+
+def aggregate_markets(rows: DataFrame) -> DataFrame:
+    """Market rows from listings that already carry cell_id and cuisine_type."""
     return rows.groupBy("cell_id", "cuisine_type").agg(*market_aggregates(rows))
 
 
