@@ -40,3 +40,22 @@ def merge_place_changes(places: DataFrame, changes: DataFrame) -> DataFrame:
 
 def dedup_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
+
+
+# Reference SQL (DuckDB dialect) over ``places`` and ``place_changes``.
+MERGED_PLACES_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY business_id
+                                 ORDER BY changed_at DESC, ingested_at DESC, change_id DESC) AS rn
+    FROM place_changes) r
+  WHERE rn = 1
+)
+SELECT business_id, name, city, state, postal_code, latitude, longitude, stars, review_count, is_open, categories
+FROM places p
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.business_id = p.business_id)
+UNION ALL
+SELECT business_id, record.name, record.city, record.state, record.postal_code, record.latitude, record.longitude,
+       record.stars, record.review_count, record.is_open, record.categories
+FROM latest WHERE op = 'upsert'
+"""

@@ -175,3 +175,25 @@ def approx_score_summary(scores: DataFrame, accuracy: int = 100000) -> DataFrame
 def top_with_rank(scores: DataFrame, k: int) -> DataFrame:
     top = top_markets(scores, k)
     return top.select(F.row_number().over(Window.orderBy(*ranked(top))).cast("int").alias("rank"), *SCORE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over ``places`` and ``postal_lookup``.
+ZIP_LOCATION_SQL = """
+WITH codes AS (
+  SELECT DISTINCT postal_code, regexp_replace(postal_code, '^\\s+|\\s+$', '', 'g') AS t
+  FROM places WHERE postal_code IS NOT NULL
+), keyed AS (
+  SELECT postal_code,
+         CASE WHEN regexp_full_match(t, '[0-9]+') THEN
+              CASE WHEN length(CASE WHEN ltrim(t, '0') = '' THEN '0' ELSE ltrim(t, '0') END) >= 5
+                   THEN CASE WHEN ltrim(t, '0') = '' THEN '0' ELSE ltrim(t, '0') END
+                   ELSE lpad(CASE WHEN ltrim(t, '0') = '' THEN '0' ELSE ltrim(t, '0') END, 5, '0') END
+         END AS k
+  FROM codes
+), labels AS (
+  SELECT zip_code, places[1].place_name || ', ' || places[1].state_abbreviation AS label
+  FROM postal_lookup WHERE country = 'US' AND len(places) > 0
+)
+SELECT postal_code, coalesce(label, 'Unknown') AS location
+FROM keyed LEFT JOIN labels ON keyed.k = labels.zip_code
+"""

@@ -119,3 +119,51 @@ def top_cuisines(clean: DataFrame, n: int = 10) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+# Reference SQL (DuckDB dialect) over a table named ``places``, used to test the operators.
+CLEAN_PLACES_SQL = """
+SELECT business_id, name, latitude, longitude, stars, review_count, categories, postal_code, city, state
+FROM places
+WHERE categories IS NOT NULL AND contains(categories, 'Restaurants')
+  AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+  AND latitude <> 0 AND longitude <> 0 AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+"""
+
+QUARANTINE_PLACES_SQL = """
+SELECT business_id, categories, latitude, longitude,
+       CASE WHEN categories IS NULL THEN 'no_categories'
+            WHEN NOT contains(categories, 'Restaurants') THEN 'not_restaurant'
+            ELSE 'bad_coordinates' END AS reason
+FROM places
+WHERE NOT (categories IS NOT NULL AND contains(categories, 'Restaurants')
+  AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+  AND latitude <> 0 AND longitude <> 0 AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+"""
+
+PRIMARY_CUISINE_SQL = """
+SELECT business_id, categories,
+       coalesce(list_filter(string_split(categories, ', '), lambda t: t NOT IN ('Restaurants', 'Food'))[1],
+                'General') AS cuisine_type
+FROM places
+"""
+
+TOP_CUISINES_SQL = """
+SELECT cuisine_type, count(*) AS place_count
+FROM (SELECT coalesce(list_filter(string_split(categories, ', '), lambda t: t NOT IN ('Restaurants', 'Food'))[1],
+                      'General') AS cuisine_type
+      FROM places
+      WHERE categories IS NOT NULL AND contains(categories, 'Restaurants')
+        AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+        AND latitude <> 0 AND longitude <> 0 AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180) c
+GROUP BY cuisine_type
+ORDER BY place_count DESC, cuisine_type
+LIMIT 10
+"""
+
+DUPLICATE_LISTINGS_SQL = """
+SELECT business_id, sum(n)::BIGINT AS rows, count(*) AS versions, count(*) = 1 AS identical
+FROM (SELECT *, count(*) AS n FROM places GROUP BY ALL) v
+GROUP BY business_id
+HAVING sum(n) > 1
+"""

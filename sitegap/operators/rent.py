@@ -68,3 +68,22 @@ def duplicate_rent_codes(snapshot: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.min("rent_index").alias("min_rent"),
         F.max("rent_index").alias("max_rent"), F.avg("rent_index").alias("mean_rent"))
         .where(F.col("rows") > 1))
+
+
+# Reference SQL (DuckDB dialect) over ``rent_wide`` whose latest month is rent_2026_10_31.
+RENT_SNAPSHOT_SQL = """
+SELECT CASE WHEN length(CAST(region_name AS VARCHAR)) >= 5 THEN CAST(region_name AS VARCHAR)
+            ELSE lpad(CAST(region_name AS VARCHAR), 5, '0') END AS zip_code,
+       state_name, rent_2026_10_31 AS rent_index
+FROM rent_wide
+WHERE region_name IS NOT NULL AND rent_2026_10_31 IS NOT NULL AND NOT isnan(rent_2026_10_31)
+  AND rent_2026_10_31 > 0
+"""
+
+DUPLICATE_RENT_CODES_SQL = """
+SELECT zip_code, count(*) AS rows, min(rent_index) AS min_rent, max(rent_index) AS max_rent,
+       avg(rent_index) AS mean_rent
+FROM (""" + RENT_SNAPSHOT_SQL + """) s
+GROUP BY zip_code
+HAVING count(*) > 1
+"""

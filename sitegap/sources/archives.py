@@ -92,3 +92,18 @@ def parse_business_lines(extracted: DataFrame) -> DataFrame:
 
 def unparseable_lines(extracted: DataFrame) -> DataFrame:
     return parse_lines(extracted).where(~F.col("parsed")).select("archive_id", "line_no", "line")
+
+
+# Reference SQL (DuckDB dialect) over ``archive_lines``.
+BUSINESS_MEMBER_LINES_SQL = """
+WITH chosen AS (
+  SELECT archive_id, min(member_index) AS member_index
+  FROM archive_lines
+  WHERE regexp_extract(member_name, '[^/]*$') = 'open_dataset_business.json'
+  GROUP BY archive_id
+)
+SELECT a.archive_id, min(a.archive_path) AS archive_path, min(a.member_name) AS member_name, a.line_no,
+       min(a.line) AS line
+FROM archive_lines a JOIN chosen c ON a.archive_id = c.archive_id AND a.member_index = c.member_index
+GROUP BY a.archive_id, a.line_no
+"""
