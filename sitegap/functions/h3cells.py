@@ -81,6 +81,7 @@ CLASS_III_ROTATION = 0.333473172251832115336090755351601070065900389  # asin(sqr
 SQRT7 = 2.6457513110645905905016157536392604257102
 TWO_PI = 6.28318530717958647692528676655900576839433
 MAX_RESOLUTION = 15
+STAGES_PER_PROJECTION = 24
 
 # Digits: 0 centre, 1 K, 2 J, 3 JK, 4 I, 5 IK, 6 IJ (digit = 4i + 2j + k of the unit vector).
 _CCW = {0: 0, 1: 5, 5: 4, 4: 6, 6: 2, 2: 3, 3: 1}
@@ -282,31 +283,33 @@ def _normalized(i: Column, j: Column, k: Column):
     return i - m, j - m, k - m
 
 
-def with_h3_cell(df: DataFrame, lat: str = "latitude", lng: str = "longitude",
-                 resolution: int = 8, out: str = "cell_id") -> DataFrame:
-    """Add ``out``: the H3 cell (15-digit lower-case hex) containing (lat, lng) in degrees.
+def _pos_sql(a: str) -> str:
+    two_pi = _sql_literal(TWO_PI)
+    return f"CASE WHEN {a} < 0 THEN {a} + {two_pi} WHEN {a} >= {two_pi} THEN {a} - {two_pi} ELSE {a} END"
+
+
+def _array_sql(values) -> str:
+    return "array(" + ", ".join(_sql_literal(v) for v in values) + ")"
 
-    The cell is null when a coordinate is null, NaN, exactly 0 or out of range.  The work is
-    a chain of projections so that no expression is repeated; Catalyst keeps them in one
-    whole-stage-codegen stage with the rest of the row pipeline.  Avoid filtering on the
-    result directly: predicate pushdown would inline the whole chain into the filter.
-    """
-    if not 0 <= resolution <= MAX_RESOLUTION:
-        raise ValueError(f"H3 resolution must be within 0..15, got {resolution}")
-    t = "__h3_"
 
-    def c(name: str) -> Column:
-        return F.col(f"{t}{name}")
+def _at_sql(values, index: str) -> str:
+    return f"try_element_at({_array_sql(values)}, CAST(({index}) + 1 AS INT))"
 
-    cols = [F.col(f"`{x}`") for x in df.columns]
-    latc, lngc = F.col(lat), F.col(lng)
-    ok = usable_coordinates(latc, lngc)
-    rlat = F.when(ok, F.radians(latc))
-    rlng = F.when(ok, F.radians(lngc))
-    stages = [rlat.alias(f"{t}lat"), rlng.alias(f"{t}lng")]
-    stages += [(F.cos(c("lat")) * F.cos(c("lng"))).alias(f"{t}x"),
-                   (F.cos(c("lat")) * F.sin(c("lng"))).alias(f"{t}y"), F.sin(c("lat")).alias(f"{t}z")]
 
+def h3_cell_stages(lat: str, lng: str, resolution: int, out: str, prefix: str = "__h3_") -> list[str]:
+    """SQL select-list items computing the H3 cell of (lat, lng) into ``out``.
+
+    Later items refer to earlier ones by alias (lateral column aliases), which Spark plans
+    as a chain of projections: no expression is evaluated twice, and the whole list is
+    handed to Spark in one call."""
+    if not 0 <= resolution <= MAX_RESOLUTION:
+        raise ValueError(f"H3 resolution must be within 0..15, got {resolution}")
+    t = prefix
+    la, ln = f"`{lat}`", f"`{lng}`"
+    ok = (f"{la} IS NOT NULL AND {ln} IS NOT NULL AND NOT isnan({la}) AND NOT isnan({ln}) AND {la} <> 0 "
+          f"AND {ln} <> 0 AND {la} BETWEEN -90.0D AND 90.0D AND {ln} BETWEEN -180.0D AND 180.0D")
+    st = [f"CASE WHEN {ok} THEN radians({la}) END AS {t}lat", f"CASE WHEN {ok} THEN radians({ln}) END AS {t}lng",
+          f"cos({t}lat) * cos({t}lng) AS {t}x", f"cos({t}lat) * sin({t}lng) AS {t}y", f"sin({t}lat) AS {t}z"]
     # Nearest face centre (smallest squared chord), lowest face on a tie.
     cands = []
     for f, (flat, flng) in enumerate(FACE_CENTERS):
@@ -314,79 +317,89 @@ def with_h3_cell(df: DataFrame, lat: str = "latitude", lng: str = "longitude",
         sqd = " + ".join(f"({t}{a} - {_sql_literal(v)}) * ({t}{a} - {_sql_literal(v)})"
                          for a, v in (("x", fx), ("y", fy), ("z", fz)))
         cands.append(f"named_struct('d', {sqd}, 'f', {f})")
-    stages.append(F.expr("array_min(array(" + ", ".join(cands) + "))").alias(f"{t}best"))
-    face = c("best.f")
-    flat = _lookup([p[0] for p in FACE_CENTERS], face)
-    flng = _lookup([p[1] for p in FACE_CENTERS], face)
-    axis = _lookup(FACE_I_AXIS_AZIMUTH, face)
-    stages += [face.alias(f"{t}face"), F.acos(F.lit(1.0) - c("best.d") / F.lit(2.0)).alias(f"{t}r"),
-                   F.atan2(F.cos(c("lat")) * F.sin(c("lng") - flng),
-                           F.cos(flat) * F.sin(c("lat")) - F.sin(flat) * F.cos(c("lat")) * F.cos(c("lng") - flng)
-                           ).alias(f"{t}az"), axis.alias(f"{t}axis")]
-
+    st.append(f"array_min(array({', '.join(cands)})) AS {t}best")
+    st += [f"{t}best.f AS {t}face", f"acos(1.0D - {t}best.d / 2.0D) AS {t}r",
+           f"{_at_sql([p[0] for p in FACE_CENTERS], t + 'face')} AS {t}flat",
+           f"{_at_sql([p[1] for p in FACE_CENTERS], t + 'face')} AS {t}flng",
+           f"{_at_sql(FACE_I_AXIS_AZIMUTH, t + 'face')} AS {t}axis",
+           f"atan2(cos({t}lat) * sin({t}lng - {t}flng), cos({t}flat) * sin({t}lat) - sin({t}flat) * cos({t}lat) "
+           f"* cos({t}lng - {t}flng)) AS {t}az"]
     # Gnomonic projection onto the face plane, in units of the resolution's hex spacing.
-    theta = _pos(c("axis") - _pos(c("az")))
+    st += [f"{_pos_sql(t + 'az')} AS {t}paz", f"{_pos_sql(f'({t}axis - {t}paz)')} AS {t}th0"]
     if resolution % 2 == 1:
-        theta = _pos(theta - F.lit(CLASS_III_ROTATION))
-    radius = F.tan(c("r")) / F.lit(RES0_GNOMONIC_UNIT)
+        st.append(f"{_pos_sql(f'({t}th0 - {_sql_literal(CLASS_III_ROTATION)})')} AS {t}theta")
+    else:
+        st.append(f"{t}th0 AS {t}theta")
+    rho = f"(tan({t}r) / {_sql_literal(RES0_GNOMONIC_UNIT)})"
     for _ in range(resolution):
-        radius = radius * F.lit(SQRT7)
-    stages += [theta.alias(f"{t}theta"), radius.alias(f"{t}rho")]
-    stages += [(c("rho") * F.cos(c("theta"))).alias(f"{t}hx"),
-                   (c("rho") * F.sin(c("theta"))).alias(f"{t}hy")]
-
+        rho = f"({rho} * {_sql_literal(SQRT7)})"
+    st += [f"{rho} AS {t}rho", f"{t}rho * cos({t}theta) AS {t}hx", f"{t}rho * sin({t}theta) AS {t}hy"]
     # Nearest hex centre: cube rounding in a 60-degree axis pair (i, i + j).
-    jf = c("hy") / F.lit(math.sqrt(3) / 2)
-    i_f = c("hx") + jf / F.lit(2.0)
-    stages += [(i_f - jf).alias(f"{t}q"), jf.alias(f"{t}s"), (-i_f).alias(f"{t}u")]
-    stages += [F.floor(c(n) + F.lit(0.5)).alias(f"{t}{n}r") for n in ("q", "s", "u")]
-    dq, ds, du = (F.abs(c(f"{n}r") - c(n)) for n in ("q", "s", "u"))
-    qr = F.when((dq > ds) & (dq > du), -c("sr") - c("ur")).otherwise(c("qr"))
-    sr = F.when((dq > ds) & (dq > du), c("sr")).when(ds > du, -c("qr") - c("ur")).otherwise(c("sr"))
-    stages += [qr.alias(f"{t}qf"), sr.alias(f"{t}sf")]
-    i, j, k = _normalized(c("qf") + c("sf"), c("sf"), F.lit(0).cast("long"))
-    level = resolution
-    stages += [i.alias(f"{t}i{level}"), j.alias(f"{t}j{level}"), k.alias(f"{t}k{level}")]
-
+    st += [f"{t}hy / {_sql_literal(math.sqrt(3) / 2)} AS {t}jf", f"{t}hx + {t}jf / 2.0D AS {t}if",
+           f"{t}if - {t}jf AS {t}q", f"{t}jf AS {t}s", f"-{t}if AS {t}u"]
+    st += [f"floor({t}{n} + 0.5D) AS {t}{n}r" for n in ("q", "s", "u")]
+    st += [f"abs({t}{n}r - {t}{n}) AS {t}d{n}" for n in ("q", "s", "u")]
+    q_big = f"{t}dq > {t}ds AND {t}dq > {t}du"
+    st += [f"CASE WHEN {q_big} THEN -{t}sr - {t}ur ELSE {t}qr END AS {t}qf",
+           f"CASE WHEN {q_big} THEN {t}sr WHEN {t}ds > {t}du THEN -{t}qr - {t}ur ELSE {t}sr END AS {t}sf",
+           f"least({t}qf + {t}sf, {t}sf, 0) AS {t}m{resolution}",
+           f"{t}qf + {t}sf - {t}m{resolution} AS {t}i{resolution}", f"{t}sf - {t}m{resolution} AS {t}j{resolution}",
+           f"-{t}m{resolution} AS {t}k{resolution}"]
     # Walk up the aperture-7 hierarchy, recording the digit of each resolution.
     for r in range(resolution, 0, -1):
-        ci, cj, ck = c(f"i{r}"), c(f"j{r}"), c(f"k{r}")
-        a, b = ci - ck, cj - ck
+        ci, cj, ck, p = f"{t}i{r}", f"{t}j{r}", f"{t}k{r}", r - 1
+        a, b = f"({ci} - {ck})", f"({cj} - {ck})"
         if r % 2 == 1:
-            ni, nj = F.round((a * 3 - b) / F.lit(7.0)), F.round((a + b * 2) / F.lit(7.0))
+            ni, nj = f"round(({a} * 3 - {b}) / 7.0D)", f"round(({a} + {b} * 2) / 7.0D)"
         else:
-            ni, nj = F.round((a * 2 + b) / F.lit(7.0)), F.round((b * 3 - a) / F.lit(7.0))
-        pi, pj, pk = _normalized(ni.cast("long"), nj.cast("long"), F.lit(0).cast("long"))
-        stages += [pi.alias(f"{t}i{r - 1}"), pj.alias(f"{t}j{r - 1}"), pk.alias(f"{t}k{r - 1}")]
-        pi, pj, pk = c(f"i{r - 1}"), c(f"j{r - 1}"), c(f"k{r - 1}")
+            ni, nj = f"round(({a} * 2 + {b}) / 7.0D)", f"round(({b} * 3 - {a}) / 7.0D)"
+        st += [f"CAST({ni} AS BIGINT) AS {t}ni{p}", f"CAST({nj} AS BIGINT) AS {t}nj{p}",
+               f"least({t}ni{p}, {t}nj{p}, 0) AS {t}m{p}",
+               f"{t}ni{p} - {t}m{p} AS {t}i{p}", f"{t}nj{p} - {t}m{p} AS {t}j{p}", f"-{t}m{p} AS {t}k{p}"]
+        pi, pj, pk = f"{t}i{p}", f"{t}j{p}", f"{t}k{p}"
         if r % 2 == 1:
-            mi, mj, mk = pi * 3 + pj, pj * 3 + pk, pi + pk * 3
+            mi, mj, mk = f"({pi} * 3 + {pj})", f"({pj} * 3 + {pk})", f"({pi} + {pk} * 3)"
         else:
-            mi, mj, mk = pi * 3 + pk, pi + pj * 3, pj + pk * 3
-        mi, mj, mk = _normalized(mi, mj, mk)
-        di, dj, dk = _normalized(ci - mi, cj - mj, ck - mk)
-        stages.append((di * 4 + dj * 2 + dk).alias(f"{t}d{r}"))
-
+            mi, mj, mk = f"({pi} * 3 + {pk})", f"({pi} + {pj} * 3)", f"({pj} + {pk} * 3)"
+        # Child minus the centre child of its parent, normalized, is a unit vector: the digit.
+        st += [f"{ci} - {mi} AS {t}ei{r}", f"{cj} - {mj} AS {t}ej{r}", f"{ck} - {mk} AS {t}ek{r}",
+               f"least({t}ei{r}, {t}ej{r}, {t}ek{r}) AS {t}em{r}",
+               f"({t}ei{r} - {t}em{r}) * 4 + ({t}ej{r} - {t}em{r}) * 2 + ({t}ek{r} - {t}em{r}) AS {t}d{r}"]
     # Base cell and rotation into the base cell's home frame.
-    i0, j0, k0 = c("i0"), c("j0"), c("k0")
-    in_range = (i0 <= 2) & (j0 <= 2) & (k0 <= 2)
-    idx = F.when(in_range, c("face") * 27 + i0 * 9 + j0 * 3 + k0)
-    stages += [_lookup(FACE_TABLE_BASE, idx).alias(f"{t}base"), _lookup(FACE_TABLE_ROT, idx).alias(f"{t}rot")]
-    lead = F.coalesce(*[F.when(c(f"d{r}") != 0, c(f"d{r}")) for r in range(1, resolution + 1)], F.lit(0))
-    kind = F.when(_lookup(_IS_PENTAGON, c("base")) == 1,
-                  F.when(_lookup(_CW_FLAG, c("base") * 20 + c("face")) == 1, 2).otherwise(1)).otherwise(0)
-    stages.append(_lookup(_TOTAL_ROTATION, kind * 42 + lead * 6 + c("rot")).alias(f"{t}turn"))
-
+    idx = (f"CASE WHEN {t}i0 <= 2 AND {t}j0 <= 2 AND {t}k0 <= 2 "
+           f"THEN {t}face * 27 + {t}i0 * 9 + {t}j0 * 3 + {t}k0 END")
+    st += [f"{idx} AS {t}idx", f"{_at_sql(FACE_TABLE_BASE, t + 'idx')} AS {t}base",
+           f"{_at_sql(FACE_TABLE_ROT, t + 'idx')} AS {t}rot"]
+    lead = "coalesce(" + "".join(f"CASE WHEN {t}d{r} <> 0 THEN {t}d{r} END, " for r in range(1, resolution + 1)) + \
+        "0)"
+    kind = (f"CASE WHEN {_at_sql(_IS_PENTAGON, t + 'base')} = 1 THEN "
+            f"CASE WHEN {_at_sql(_CW_FLAG, f'{t}base * 20 + {t}face')} = 1 THEN 2 ELSE 1 END ELSE 0 END")
+    st += [f"{lead} AS {t}lead", f"{kind} AS {t}kind",
+           f"{_at_sql(_TOTAL_ROTATION, f'{t}kind * 42 + {t}lead * 6 + {t}rot')} AS {t}turn"]
     fixed = (1 << 59) | (resolution << 52)
     for r in range(resolution + 1, MAX_RESOLUTION + 1):
         fixed |= 7 << (3 * (MAX_RESOLUTION - r))
-    parts = [F.lit(fixed).cast("long"), c("base").cast("long") * F.lit(1 << 45)]
+    parts = [f"{fixed}L", f"CAST({t}base AS BIGINT) * {1 << 45}L"]
     for r in range(1, resolution + 1):
-        digit = _lookup(_DIGIT_ROTATED, c("turn") * 7 + c(f"d{r}")).cast("long")
-        parts.append(digit * F.lit(1 << (3 * (MAX_RESOLUTION - r))))
-    cell = F.when(c("base").isNotNull(), F.lower(F.hex(reduce(lambda x, y: x + y, parts))))
-    stages.append(cell.alias(out))
-    # One projection: later stages refer to earlier ones by alias (lateral column aliases),
-    # which Spark splits into a chain of Project nodes without repeating any expression.
-    names = [f"`{x}`" for x in df.columns if x != out]
-    return df.select(*cols, *stages).select(*names, out)
+        digit = _at_sql(_DIGIT_ROTATED, f"{t}turn * 7 + {t}d{r}")
+        parts.append(f"CAST({digit} AS BIGINT) * {1 << (3 * (MAX_RESOLUTION - r))}L")
+    st.append(f"CASE WHEN {t}base IS NOT NULL THEN lower(hex({' + '.join(parts)})) END AS `{out}`")
+    return st
+
+
+def with_h3_cell(df: DataFrame, lat: str = "latitude", lng: str = "longitude",
+                 resolution: int = 8, out: str = "cell_id") -> DataFrame:
+    """Add ``out``: the H3 cell (15-digit lower-case hex) containing (lat, lng) in degrees.
+
+    The cell is null when a coordinate is null, NaN, exactly 0 or out of range.  The work is
+    a chain of projections so that no expression is repeated; Catalyst keeps them in one
+    whole-stage-codegen stage with the rest of the row pipeline.  Avoid filtering on the
+    result directly: predicate pushdown would inline the whole chain into the filter.
+    """
+    keep = [f"`{c}`" for c in df.columns if c != out]
+    stages = h3_cell_stages(lat, lng, resolution, out)
+    # Each lateral alias costs the analyzer one pass, so the chain is issued in blocks.
+    staged = df.select(*keep)
+    for start in range(0, len(stages), STAGES_PER_PROJECTION):
+        staged = staged.selectExpr("*", *stages[start:start + STAGES_PER_PROJECTION])
+    return staged.select(*keep, f"`{out}`")
