@@ -77,15 +77,20 @@ def cell_totals(clean: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataF
 
 
 def resolution_sweep(clean: DataFrame, resolutions=(7, 8, 9)) -> DataFrame:
-    """Cells, markets and busiest market per resolution, from one scan of the clean rows."""
+    """Cells, markets and busiest market per resolution.
+
+    One branch per resolution, unioned: each branch keeps its own H3 projection chain in
+    its own code-generated stage (three chains in one stage would exceed the JVM's method
+    size limit), and each reads only the three columns it needs."""
     base = with_cuisine(clean.select("latitude", "longitude", "categories"))
+    branches = []
     for r in resolutions:
-        base = with_h3_cell(base, resolution=r, out=f"cell_{r}")
-    stacked = base.select("cuisine_type", F.explode(F.array(*[
-        F.struct(F.lit(r).alias("resolution"), F.col(f"cell_{r}").alias("cell_id")) for r in resolutions])).alias("c"))
-    markets = (stacked.where(F.col("c.cell_id").isNotNull())
-               .groupBy(F.col("c.resolution").alias("resolution"), F.col("c.cell_id").alias("cell_id"), "cuisine_type")
-               .agg(F.count(F.lit(1)).alias("n")))
+        cells = with_h3_cell(base, resolution=r).select(F.lit(r).alias("resolution"), "cell_id", "cuisine_type")
+        branches.append(cells)
+    stacked = branches[0]
+    for b in branches[1:]:
+        stacked = stacked.unionByName(b)
+    markets = stacked.groupBy("resolution", "cell_id", "cuisine_type").agg(F.count(F.lit(1)).alias("n"))
     per_cell = markets.groupBy("resolution", "cell_id").agg(F.count(F.lit(1)).alias("m"), F.max("n").alias("mx"))
     return per_cell.groupBy("resolution").agg(
         F.count(F.lit(1)).alias("cells"), F.sum("m").alias("markets"), F.max("mx").alias("max_competitors"))
