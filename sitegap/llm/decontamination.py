@@ -15,25 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitegap.llm.text import table
+from sitegap.llm.text import plain_words, table
 
 WINDOW, K = 10, 5
 W = WINDOW - K + 1
 #: Benchmark text that is matched at once; more of it is matched in further blocks.
 BLOCK_BYTES = 16 << 20
 
-#: A-Z to lower case, other ASCII characters but a-z and 0-9 to spaces.
-WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 or 48 <= c <= 57 else 32
-                   for c in range(256))
 MARK_SHIFT = np.uint64(64 - 22)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 REPORT = "struct<n_words:bigint,n_hit:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>"
 
 
-def plain_words(text: str | None) -> list[bytes]:
-    return text.encode().translate(WORD_BYTES).split() if text else []
-
-
 def gram_hashes(ids: np.ndarray, n: int) -> np.ndarray:
     """One hash for each run of n word numbers."""
     out = np.zeros(max(0, len(ids) - n + 1), np.uint64)

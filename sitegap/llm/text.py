@@ -9,6 +9,10 @@ from sitegap.plans.workspace import run_dir
 
 ASCII_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
+#: A-Z to lower case, other ASCII characters but a-z and 0-9 to spaces.
+WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 97 <= c <= 122 or 48 <= c <= 57 else 32
+                   for c in range(256))
+
 
 def words(text: str | None) -> list[bytes]:
     """UTF-8 words between ASCII white space; ``bytes.split`` cuts at exactly those six characters."""
@@ -20,14 +24,19 @@ def lower_words(text: str | None) -> list[bytes]:
     return text.encode().translate(ASCII_LOWER).split() if text else []
 
 
+def plain_words(text: str | None) -> list[bytes]:
+    """Lower-case words of ASCII letters, digits and all characters beyond ASCII."""
+    return text.encode().translate(WORD_BYTES).split() if text else []
+
+
 def word_count(text: Column) -> Column:
     """The number of words of a text column; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def share_of_ids(column: str, parts: int) -> Column:
-    """crc32 of the id's decimal text, modulo ``parts``: a stable split of rows into folds."""
-    return F.crc32(F.col(column).cast("string").cast("binary")) % parts
+    """crc32 of the id's decimal text, modulo ``parts``: a stable split of rows into folds; 0 for null."""
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % parts, F.lit(0))
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
