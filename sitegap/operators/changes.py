@@ -38,10 +38,6 @@ def merge_place_changes(places: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(upsert_rows(latest))
 
 
-def dedup_changes(changes: DataFrame) -> DataFrame:
-    return changes.dropDuplicates(["change_id"])
-
-
 # Reference SQL (DuckDB dialect) over ``places`` and ``place_changes``.
 MERGED_PLACES_SQL = """
 WITH latest AS (

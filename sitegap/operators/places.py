@@ -74,7 +74,7 @@ def places_quality_profile(places: DataFrame) -> DataFrame:
         ("coordinates.nan", F.isnan(lat) | F.isnan(lng)),
         ("coordinates.out_of_range", (~F.isnan(lat) & ((lat < -90) | (lat > 90)))
          | (~F.isnan(lng) & ((lng < -180) | (lng > 180)))),
-        ("postal_code.not_five_digits", F.col("postal_code").isNotNull() & ~F.col("postal_code").rlike("^[0-9]{5}$")),
+        ("postal_code.not_five_digits", F.col("postal_code").isNotNull() & ~F.col("postal_code").rlike(r"^[0-9]{5}\z")),
         ("categories.no_restaurants", F.col("categories").isNotNull() & ~F.col("categories").contains("Restaurants")),
     ]
     counts = places.agg(F.count(F.lit(1)).alias("rows"),
@@ -117,10 +117,6 @@ def top_cuisines(clean: DataFrame, n: int = 10) -> DataFrame:
     return counts.orderBy(F.col("place_count").desc(), F.col("cuisine_type").asc()).limit(n)
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 # Reference SQL (DuckDB dialect) over a table named ``places``, used to test the operators.
 CLEAN_PLACES_SQL = """
 SELECT business_id, name, latitude, longitude, stars, review_count, categories, postal_code, city, state

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from sitegap.operators import changes as ch
 from sitegap.operators import insights, layers, markets as mk, places as pl, rent as rt, scoring as sc
-from sitegap.plans.scoring import rents_from_wide, run_scoring, score_from_inputs
+from sitegap.plans.scoring import markets_from_places, read_stored, rents_from_wide, run_scoring
 from sitegap.plans.workspace import run_dir
 from sitegap.sources import archives as ar
-from sitegap.sources import scores_csv
+from sitegap.sources import schemas, scores_csv
 from sitegap.sources.tables import (read_archive_lines, read_place_changes, read_places, read_postal_lookup,
                                     read_rent_wide)
 
@@ -43,8 +43,15 @@ def _clean(spark, d):
     return pl.clean_places(_places(spark, d))
 
 
+def _stored_markets(spark, places):
+    """Markets of the listings, stored first: scoring reads them several times."""
+    path = f"{run_dir(spark, 'markets')}/markets"
+    markets_from_places(places).write.parquet(path)
+    return read_stored(spark, path, schemas.MARKETS)
+
+
 def _markets(spark, d):
-    return mk.build_markets(_clean(spark, d))
+    return _stored_markets(spark, _places(spark, d))
 
 
 def _rents(spark, d):
@@ -56,8 +63,8 @@ def _joined(spark, d):
 
 
 def _scores(spark, d):
-    """Scored markets as one lazy plan, for the reports that read them."""
-    return score_from_inputs(_places(spark, d), _rent_wide(spark, d))
+    """Scored markets for the reports that read them."""
+    return sc.score_markets(_markets(spark, d), _rents(spark, d))
 
 
 # ---- listings -------------------------------------------------------------------------
@@ -136,7 +143,7 @@ def resolution_sweep(spark: SparkSession, d: str) -> DataFrame:
 
 
 def competition_summary(spark: SparkSession, d: str) -> DataFrame:
-    return mk.competition_summary(_markets(spark, d))
+    return mk.competition_summary(mk.build_markets(_clean(spark, d)))
 
 
 # ---- rent ----------------------------------------------------------------------------
@@ -193,7 +200,7 @@ def score_factors(spark: SparkSession, d: str) -> DataFrame:
 
 
 def score_markets_at_period(spark: SparkSession, d: str, period: str = EXAMPLE_PERIOD) -> DataFrame:
-    return score_from_inputs(_places(spark, d), _rent_wide(spark, d), period=period)
+    return sc.score_markets(_markets(spark, d), rents_from_wide(_rent_wide(spark, d), period))
 
 
 def city_market_scores(spark: SparkSession, d: str, city: str | None = None) -> DataFrame:
@@ -205,7 +212,7 @@ def city_market_scores(spark: SparkSession, d: str, city: str | None = None) ->
                .orderBy(F.col("count").desc(), F.col("c")).first())
         city = top.c if top else ""
     subset = places.where(norm == F.lit(city.strip().lower()))
-    return score_from_inputs(subset, _rent_wide(spark, d))
+    return sc.score_markets(_stored_markets(spark, subset), _rents(spark, d))
 
 
 def weight_sensitivity(spark: SparkSession, d: str) -> DataFrame:
@@ -235,15 +242,15 @@ def exclude_non_cuisines(spark: SparkSession, d: str) -> DataFrame:
 
 
 def cuisine_options(spark: SparkSession, d: str) -> DataFrame:
-    return insights.cuisine_options(_scores(spark, d))
+    return insights.cuisine_options(mk.build_markets(_clean(spark, d)))
 
 
 def saturated_cuisines(spark: SparkSession, d: str) -> DataFrame:
-    return insights.saturated_cuisines(_scores(spark, d))
+    return insights.saturated_cuisines(mk.build_markets(_clean(spark, d)))
 
 
 def review_threshold_range(spark: SparkSession, d: str) -> DataFrame:
-    return insights.review_threshold_range(_scores(spark, d))
+    return insights.review_threshold_range(mk.build_markets(_clean(spark, d)))
 
 
 def best_market_per_cuisine(spark: SparkSession, d: str) -> DataFrame:
@@ -319,7 +326,7 @@ def merge_place_changes(spark: SparkSession, d: str) -> DataFrame:
 def rescore_after_changes(spark: SparkSession, d: str) -> DataFrame:
     merged = merge_place_changes(spark, d)
     out = run_dir(spark, "rescore_after_changes")
-    score_from_inputs(merged, _rent_wide(spark, d)).write.parquet(f"{out}/scores")
+    sc.score_markets(_stored_markets(spark, merged), _rents(spark, d)).write.parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
 
 
@@ -334,7 +341,16 @@ def extract_business_member(spark: SparkSession, d: str) -> DataFrame:
 
 
 def parse_business_lines(spark: SparkSession, d: str) -> DataFrame:
-    return ar.parse_business_lines(ar.extract_member(_lines(spark, d)))
+    """Stores every line with what was wrong in it; returns the lines that are listings.
+
+    ``lines`` keeps the flags of wrongly typed fields, ``quarantine`` the lines that are no
+    complete JSON object.
+    """
+    out = run_dir(spark, "parse_business_lines")
+    ar.parse_lines(ar.extract_member(_lines(spark, d))).write.parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    lines.where("not parsed").select("archive_id", "line_no", "line").write.parquet(f"{out}/quarantine")
+    return lines.where("parsed").select(*ar.PARSED_COLUMNS)
 
 
 def archive_member_inventory(spark: SparkSession, d: str) -> DataFrame:

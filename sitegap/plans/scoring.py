@@ -60,10 +60,9 @@ def run_scoring(spark: SparkSession, places_path: str, rent_path: str, out_dir:
     if start_phase <= 2 <= stop_after:
         markets = read_stored(spark, markets_path, schemas.MARKETS)
         rents = rents_from_wide(read_rent_wide(spark, rent_path), period, rent_path)
-        if log.isEnabledFor(logging.INFO):
-            rate = rent_match_rate(attach_rent(markets, rents)).first()
-            log.info("rent match %s of %s markets (%.1f%%)%s", rate.matched_markets, rate.total_markets,
-                     rate.match_pct, " - below 50%" if rate.low_match else "")
+        rate = rent_match_rate(attach_rent(markets, rents)).first()
+        log.log(logging.WARNING if rate.low_match else logging.INFO, "rent match: %s of %s markets (%.1f%%)%s",
+                rate.matched_markets, rate.total_markets, rate.match_pct, ", below 50%" if rate.low_match else "")
         score_markets(markets, rents, weights).write.mode("overwrite").parquet(scores_path)
     if start_phase <= 3 <= stop_after:
         scores = read_stored(spark, scores_path, schemas.SCORES)

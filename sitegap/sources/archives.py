@@ -35,7 +35,8 @@ def chosen_members(lines: DataFrame, member: str = BUSINESS_MEMBER) -> DataFrame
 def extract_member(lines: DataFrame, member: str = BUSINESS_MEMBER) -> DataFrame:
     """Lines of each archive's chosen member, one row per (archive_id, line_no)."""
     chosen = chosen_members(lines, member).select("archive_id", "member_index")
-    picked = lines.join(chosen, ["archive_id", "member_index"], "left_semi")
+    named = lines.where(basename(F.col("member_name")) == F.lit(member))
+    picked = named.join(chosen, ["archive_id", "member_index"], "left_semi")
     return (picked.dropDuplicates(["archive_id", "line_no"])
             .select("archive_id", "archive_path", "member_name", "line_no", "line"))
 
@@ -45,7 +46,8 @@ def member_inventory(lines: DataFrame, member: str = BUSINESS_MEMBER) -> DataFra
         F.min("archive_path").alias("archive_path"), F.count_distinct("member_index").alias("members"),
         F.count(F.lit(1)).alias("lines"))
     chosen = chosen_members(lines, member)
-    chosen_lines = (lines.join(chosen.select("archive_id", "member_index"), ["archive_id", "member_index"], "left_semi")
+    named = lines.where(basename(F.col("member_name")) == F.lit(member))
+    chosen_lines = (named.join(chosen.select("archive_id", "member_index"), ["archive_id", "member_index"], "left_semi")
                     .groupBy("archive_id").agg(F.count_distinct("line_no").alias("chosen_lines")))
     j = per_archive.join(chosen, "archive_id", "left").join(chosen_lines, "archive_id", "left")
     return j.select("archive_id", "archive_path", "members", "lines", "chosen_member",
@@ -67,9 +69,12 @@ def parse_lines(extracted: DataFrame) -> DataFrame:
     Adds ``parsed`` (true for a complete JSON object) and ``bad_fields`` (keys present with
     a value of the wrong JSON type) next to the typed fields.  A wrong-typed or missing key
     is null for that field only."""
-    v = F.try_parse_json(F.col("line"))
-    staged = extracted.select("archive_id", "line_no", "line", v.alias("v"))
-    is_object = F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT"), F.lit(False))
+    # Inside brackets, text after the object makes the line invalid or a list of several.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
+    staged = (extracted.select("archive_id", "line_no", "line", listed.alias("l"))
+              .select("archive_id", "line_no", "line", F.variant_get("l", "$[0]", "variant").alias("v"),
+                      F.variant_get("l", "$[1]", "variant").isNull().alias("alone")))
+    is_object = F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT") & F.col("alone"), F.lit(False))
     cols, bad = [], []
     vc = F.col("v")
     for key in TEXT_FIELDS + REAL_FIELDS + INTEGER_FIELDS:
@@ -90,10 +95,6 @@ def parse_business_lines(extracted: DataFrame) -> DataFrame:
     return parse_lines(extracted).where("parsed").select(*PARSED_COLUMNS)
 
 
-def unparseable_lines(extracted: DataFrame) -> DataFrame:
-    return parse_lines(extracted).where(~F.col("parsed")).select("archive_id", "line_no", "line")
-
-
 # Reference SQL (DuckDB dialect) over ``archive_lines``.
 BUSINESS_MEMBER_LINES_SQL = """
 WITH chosen AS (

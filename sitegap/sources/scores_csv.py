@@ -18,23 +18,25 @@ _READ_NULL_MARKER = "\u0001"
 
 def _writer(df: DataFrame):
     return (df.write.mode("overwrite").option("header", True).option("quote", '"').option("escape", '"')
-            .option("encoding", "UTF-8"))
+            .option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
 def export_scores_csv(scores: DataFrame, path: str, ranked_first: bool = True) -> None:
     """Write the scores as exactly one CSV part file under ``path``, replacing older output.
 
-    The global sort is a range-partitioned distributed sort; ``coalesce(1)`` then only
-    concatenates the already ordered partitions for the single output file."""
+    One file means one writing task; it sorts its own rows, spilling as needed, since Spark
+    does not promise the order in which merged partitions arrive."""
     out = scores.select(F.col("cell_id").alias("h3_index"), *SCORE_COLUMNS[1:])
+    out = out.repartition(1)
     if ranked_first:
-        out = out.orderBy(*desc_nulls_last_order("void_score", "h3_index", "cuisine_type"))
-    _writer(out.coalesce(1)).csv(path)
+        out = out.sortWithinPartitions(*desc_nulls_last_order("void_score", "h3_index", "cuisine_type"))
+    _writer(out).csv(path)
 
 
 def export_ranked_csv(rows: DataFrame, path: str) -> None:
     """Write already ranked rows (with a rank column) in rank order as one CSV file."""
-    _writer(rows.orderBy("rank").coalesce(1)).csv(path)
+    _writer(rows.repartition(1).sortWithinPartitions("rank")).csv(path)
 
 
 def _reader(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:

@@ -72,7 +72,3 @@ def read_rent_wide(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     if not month_columns(df.columns):
         raise ValueError(f"{path}: no month column of the form rent_YYYY_MM_DD")
     return df
-
-
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
