@@ -224,7 +224,7 @@ def language(text: Column, tagger: ByteTagger | None) -> Column:
     return identify.asNondeterministic()(text)
 
 
-def known_languages(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
+def known_languages(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
     """Keep texts in a recognisable language, and note it where ``lang`` is missing."""
     found = docs.withColumn("__lang", language(F.col("text"), train(docs)))
     return (found.where((F.col("__lang.lang_pred") != UNKNOWN) & (F.col("__lang.score") >= min_score))
