@@ -31,6 +31,8 @@ PRIOR = 10.0
 COST = 2.0
 #: A passage is reported when fewer clean texts than this share have one as strong.
 SIGNIFICANT = 0.01
+#: The steepest chance level: in a small sample no clean text may have any passage at all.
+MAX_RATE = 2.5
 EULER = 0.5772156649
 REPORT = "struct<score:double,passages:array<struct<start:int,end:int,log_odds:double>>>"
 
@@ -105,11 +107,12 @@ class PassageFinder:
     def calibrate(self, n: np.ndarray, best: np.ndarray, toxic: np.ndarray) -> None:
         """Fit rate and level to clean texts of n words by the moments of their best passages."""
         clean = ~toxic
-        if clean.sum() > 10 and best[clean].std() > 0:
-            for _ in range(20):
+        if clean.any():
+            self.rate = MAX_RATE
+            for _ in range(20 if best[clean].std() > 0 else 0):
                 rest = best[clean] - np.log(n[clean] + 1) / self.rate
-                self.rate = math.pi / math.sqrt(6 * max(rest.var(), 1e-6))
-            self.log_k = self.rate * float((best[clean] - np.log(n[clean] + 1) / self.rate).mean()) - EULER
+                self.rate = min(MAX_RATE, math.pi / math.sqrt(6 * max(rest.var(), 1e-6)))
+            self.log_k = float((self.rate * best[clean] - np.log(n[clean] + 1)).mean()) - EULER
         self.share = float(np.clip(toxic.mean() if len(toxic) else 0.1, 0.001, 0.5))
         if toxic.any():
             self.mean_excess = max(2.0, float((self.rate * best[toxic] - self.log_k - np.log(n[toxic] + 1)).mean()))
