@@ -26,7 +26,7 @@ MAX_LABELLED = 40_000
 SLOTS = 1 << 20
 STEM_LETTERS = 4
 #: How many counts a stem weighs for its words, and all words for a stem.
-PRIOR = 10.0
+PRIOR = 5.0
 #: What each word costs a passage, so that a passage ends where toxic words do.
 COST = 2.0
 #: A passage is reported when fewer clean texts than this share have one as strong.
