@@ -76,21 +76,27 @@ def cell_totals(clean: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataF
         F.round(F.sum("star_sum") / F.sum("star_n"), 2).alias("avg_rating"))
 
 
-def resolution_sweep(clean: DataFrame, resolutions=(7, 8, 9)) -> DataFrame:
-    """Cells, markets and busiest market per resolution.
+def listings_per_point(clean: DataFrame) -> DataFrame:
+    """How many listings of a cuisine stand at the same coordinates."""
+    return (with_cuisine(clean.select("latitude", "longitude", "categories"))
+            .groupBy("latitude", "longitude", "cuisine_type").agg(F.count(F.lit(1)).alias("listings")))
+
+
+def resolution_sweep(points: DataFrame, resolutions=(7, 8, 9)) -> DataFrame:
+    """Cells, markets and busiest market per resolution, from :func:`listings_per_point`.
 
     One branch per resolution, unioned: each branch keeps its own H3 projection chain in
     its own code-generated stage (three chains in one stage would exceed the JVM's method
-    size limit), and each reads only the three columns it needs."""
-    base = with_cuisine(clean.select("latitude", "longitude", "categories"))
+    size limit).  The branches read ``points`` again, so store it first."""
     branches = []
     for r in resolutions:
-        cells = with_h3_cell(base, resolution=r).select(F.lit(r).alias("resolution"), "cell_id", "cuisine_type")
+        cells = with_h3_cell(points, resolution=r).select(F.lit(r).alias("resolution"), "cell_id", "cuisine_type",
+                                                          "listings")
         branches.append(cells)
     stacked = branches[0]
     for b in branches[1:]:
         stacked = stacked.unionByName(b)
-    markets = stacked.groupBy("resolution", "cell_id", "cuisine_type").agg(F.count(F.lit(1)).alias("n"))
+    markets = stacked.groupBy("resolution", "cell_id", "cuisine_type").agg(F.sum("listings").alias("n"))
     per_cell = markets.groupBy("resolution", "cell_id").agg(F.count(F.lit(1)).alias("m"), F.max("n").alias("mx"))
     return per_cell.groupBy("resolution").agg(
         F.count(F.lit(1)).alias("cells"), F.sum("m").alias("markets"), F.max("mx").alias("max_competitors"))

@@ -17,6 +17,7 @@ from sitegap.plans.scoring import markets_from_places, read_stored, rents_from_w
 from sitegap.plans.workspace import run_dir
 from sitegap.sources import archives as ar
 from sitegap.sources import schemas, scores_csv
+from sitegap.sources.current_table import CurrentTable
 from sitegap.sources.tables import (read_archive_lines, read_place_changes, read_places, read_postal_lookup,
                                     read_rent_wide)
 
@@ -139,7 +140,10 @@ def cell_totals(spark: SparkSession, d: str) -> DataFrame:
 
 
 def resolution_sweep(spark: SparkSession, d: str) -> DataFrame:
-    return mk.resolution_sweep(_clean(spark, d))
+    """Bins each distinct place and cuisine once per resolution, not every listing."""
+    path = f"{run_dir(spark, 'resolution_sweep')}/places"
+    mk.listings_per_point(_clean(spark, d)).write.parquet(path)
+    return mk.resolution_sweep(spark.read.parquet(path))
 
 
 def competition_summary(spark: SparkSession, d: str) -> DataFrame:
@@ -314,13 +318,30 @@ def top50_export(spark: SparkSession, d: str, k: int = 50) -> DataFrame:
 
 # ---- change feed ---------------------------------------------------------------------
 
+def merge_changes_into(spark: SparkSession, out: str, changes: DataFrame, places: DataFrame) -> DataFrame:
+    """Bring the listings stored under ``out`` up to date with the change feed.
+
+    The first run starts from ``places``.  ``out`` also keeps each listing's last applied change,
+    so a later run applies only newer ones, and one without any writes nothing."""
+    listings, applied = CurrentTable(spark, f"{out}/places"), CurrentTable(spark, f"{out}/last_change")
+    current, known = listings.read(), applied.read()
+    new = ch.newer_changes(changes, known).persist()
+    if current is None or not new.isEmpty():
+        current = listings.replace(ch.apply_latest(places if current is None else current, new))
+        applied.replace(new if known is None else
+                        known.join(new.select("business_id"), "business_id", "left_anti").unionByName(new))
+    new.unpersist()
+    return current
+
+
 def merge_place_changes(spark: SparkSession, d: str) -> DataFrame:
-    """Writes the merged listings table and the last applied change per listing."""
-    out = run_dir(spark, "merge_place_changes")
-    changes = read_place_changes(spark, _p(d, "place_changes"))
-    ch.latest_changes(changes).write.parquet(f"{out}/last_change")
-    ch.merge_place_changes(_places(spark, d), changes).write.parquet(f"{out}/places")
-    return spark.read.parquet(f"{out}/places")
+    return merge_changes_into(spark, run_dir(spark, "merge_place_changes"),
+                              read_place_changes(spark, _p(d, "place_changes")), _places(spark, d))
+
+
+def listing_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every state each listing has had, with its time of validity."""
+    return ch.listing_history(read_place_changes(spark, _p(d, "place_changes")))
 
 
 def rescore_after_changes(spark: SparkSession, d: str) -> DataFrame:

@@ -63,16 +63,16 @@ def _json_type(v: Column, key: str) -> Column:
     return F.schema_of_variant(_field(v, key))
 
 
-def parse_lines(extracted: DataFrame) -> DataFrame:
-    """Parse each line as JSON with exact JSON typing.
+def parse_lines(extracted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse each line as JSON with exact JSON typing; ``keep`` names more columns to carry along.
 
     Adds ``parsed`` (true for a complete JSON object) and ``bad_fields`` (keys present with
     a value of the wrong JSON type) next to the typed fields.  A wrong-typed or missing key
     is null for that field only."""
     # Inside brackets, text after the object makes the line invalid or a list of several.
     listed = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit("]")))
-    staged = (extracted.select("archive_id", "line_no", "line", listed.alias("l"))
-              .select("archive_id", "line_no", "line", F.variant_get("l", "$[0]", "variant").alias("v"),
+    staged = (extracted.select(*keep, "archive_id", "line_no", "line", listed.alias("l"))
+              .select(*keep, "archive_id", "line_no", "line", F.variant_get("l", "$[0]", "variant").alias("v"),
                       F.variant_get("l", "$[1]", "variant").isNull().alias("alone")))
     is_object = F.coalesce(F.schema_of_variant(F.col("v")).startswith("OBJECT") & F.col("alone"), F.lit(False))
     cols, bad = [], []
@@ -87,7 +87,7 @@ def parse_lines(extracted: DataFrame) -> DataFrame:
             good, target = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\([0-9]+,0\)$"), "bigint"
         cols.append(F.when(good, F.try_variant_get(vc, f"$.{key}", target)).alias(key))
         bad.append(F.when(t.isNotNull() & (t != "VOID") & ~good, F.lit(key)))
-    return staged.select("archive_id", "line_no", "line", is_object.alias("parsed"), *cols,
+    return staged.select(*keep, "archive_id", "line_no", "line", is_object.alias("parsed"), *cols,
                          F.filter(F.array(*bad), lambda x: x.isNotNull()).alias("bad_fields"))
 
 

@@ -1,45 +1,47 @@
 """Structured Streaming jobs over the change feed, appended listings and archive lines.
 
-Each job reads its table as a file stream, keeps its running state in Spark's state store
-(checkpointed), and writes through ``foreachBatch`` into one folder per batch id.  A batch
-replayed after a failure overwrites its own folder, so output is applied exactly once;
-stopping and restarting with the same checkpoint continues where the last committed
-batch ended.  The functions taking ``(spark, data_dir)`` run the stream until all
-available input is consumed and return the resulting table.
+Each job reads its table as a file stream.  What it maintains is a stored table with one row
+per key (:class:`CurrentTable`): a batch adds its rows to the version that the batch before it
+left, so a batch repeated after a failure counts once, and neither storage nor work grows with
+the number of batches.  Output that is only appended to goes through Spark's file sink or into
+one folder per batch.  Started again with the same folder, a job goes on where it stopped.  The
+functions taking ``(spark, data_dir)`` run until all available input is consumed and return
+the resulting table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from sitegap.operators.changes import RECORD_FIELDS, change_order_key, merge_place_changes
-from sitegap.operators.markets import indexed_rows
-from sitegap.operators.places import clean_places
-from sitegap.plans.scoring import score_from_inputs
+from sitegap.functions.columns import is_restaurant, usable_coordinates
+from sitegap.functions.h3cells import with_h3_cell
+from sitegap.operators.changes import RECORD_FIELDS, latest_changes
+from sitegap.operators.markets import aggregate_markets, indexed_rows
+from sitegap.operators.places import clean_places, with_cuisine
+from sitegap.operators.scoring import score_markets
+from sitegap.plans.scoring import rents_from_wide
 from sitegap.plans.workspace import run_dir
 from sitegap.sources import archives as ar
 from sitegap.sources import schemas
+from sitegap.sources.current_table import CurrentTable
 from sitegap.sources.tables import read_places, read_rent_wide
 
-CURRENT_COLUMNS = ["business_id", "changed_at"] + RECORD_FIELDS
+LISTING_COLUMNS = ["cell_id", "cuisine_type", "postal_code", "stars", "review_count", "latitude", "longitude"]
 
 
 # ---- plumbing --------------------------------------------------------------------------
 
 def file_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
-    """A file stream over one table (a file or a folder of Parquet files)."""
+    """A file stream over one table: a Parquet file, or a folder to which files are added."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    # File streams take a single file only through a pattern; this one matches just the path itself.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -47,14 +49,10 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        df = reader.parquet(root)
-        df.inputFiles()
-        return df
-    except AnalysisException:
-        return None
+def with_previous(table: CurrentTable, batch_id: int, rows: DataFrame) -> DataFrame:
+    """A batch's rows together with those stored before that batch."""
+    stored = table.read(before=batch_id)
+    return rows if stored is None else stored.unionByName(rows)
 
 
 def run_until_consumed(writer, checkpoint: str) -> None:
@@ -71,38 +69,21 @@ def _path(d: str, table: str) -> str:
 
 # ---- change feed ---------------------------------------------------------------------
 
-def latest_change_stream(changes: DataFrame) -> DataFrame:
-    """Running latest change per listing.  The state holds one struct per listing, and
-    re-delivered copies cannot move a maximum, so no separate de-duplication is needed."""
-    return changes.groupBy("business_id").agg(F.max(change_order_key()).alias("c"))
-
-
-def current_from_updates(updates: DataFrame) -> DataFrame:
-    """Current listings from the emitted updates: the state is a running maximum, so the
-    greatest emitted value per listing is its current one."""
-    latest = updates.groupBy("business_id").agg(F.max("c").alias("c"))
-    return latest.where(F.col("c.op") == "upsert").select(
-        "business_id", F.col("c.changed_at").alias("changed_at"),
-        *[F.col(f"c.record.{f}").alias(f) for f in RECORD_FIELDS])
-
-
 def stream_current_places_to(spark: SparkSession, changes_path: str, out: str, max_files: int | None = None) -> DataFrame:
-    changes = file_stream(spark, changes_path, schemas.PLACE_CHANGES, max_files)
+    """Keeps each listing's latest change.  Re-delivered and older changes cannot move a maximum,
+    so neither the order of arrival nor repeats matter."""
+    latest = CurrentTable(spark, f"{out}/latest_changes")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/updates", batch_id)
-
-    run_until_consumed(latest_change_stream(changes).writeStream.outputMode("update").foreachBatch(sink),
-                       f"{out}/checkpoint")
-    updates = read_batches(spark, f"{out}/updates")
-    if updates is None:
-        return spark.createDataFrame([], _current_schema(spark))
-    return current_from_updates(updates)
+        latest.replace(latest_changes(with_previous(latest, batch_id, latest_changes(batch))), batch_id)
 
-
-def _current_schema(spark):
-    empty = spark.createDataFrame([], schemas.PLACE_CHANGES)
-    return current_from_updates(latest_change_stream(empty)).schema
+    changes = file_stream(spark, changes_path, schemas.PLACE_CHANGES, max_files)
+    run_until_consumed(changes.writeStream.foreachBatch(sink), f"{out}/checkpoint")
+    stored = latest.read()
+    if stored is None:
+        stored = latest_changes(spark.createDataFrame([], schemas.PLACE_CHANGES))
+    return stored.where(F.col("op") == "upsert").select(
+        "business_id", "changed_at", *[F.col(f"record.{f}").alias(f) for f in RECORD_FIELDS])
 
 
 def stream_current_places(spark: SparkSession, d: str) -> DataFrame:
@@ -130,57 +111,91 @@ def classify_lateness(changes: DataFrame, lateness: dt.timedelta) -> DataFrame:
 
 
 def daily_change_counts_to(spark: SparkSession, changes_path: str, out: str,
-                           lateness: dt.timedelta = dt.timedelta(days=2), max_files: int | None = None) -> DataFrame:
-    """On-time and late changes per (day, op).  A day closes once arrivals pass its end plus
-    the allowed lateness; later changes go to a side table and never alter its on-time count."""
-    changes = file_stream(spark, changes_path, schemas.PLACE_CHANGES, max_files).dropDuplicates(["change_id"])
-    tagged = classify_lateness(changes, lateness)
+                           lateness: dt.timedelta = dt.timedelta(days=2), max_files: int | None = None,
+                           disorder: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """On-time and late changes per (day, op).
+
+    A change is late when it arrived after its day's end plus ``lateness``.  A day closes when
+    the stream has seen arrivals ``disorder`` beyond that; its counts are then written once to
+    ``closed_days``.  ``late_changes`` holds the late changes, and those on time that the stream
+    delivers only after their day has closed (the returned counts include them)."""
+    counts = CurrentTable(spark, f"{out}/counts")
+
+    def closed(by: dt.datetime):
+        return F.to_timestamp_ntz(F.date_add("day", 1)) + F.lit(lateness + disorder) <= F.lit(by).cast("timestamp_ntz")
+
+    def seen_until(table: DataFrame | None) -> dt.datetime:
+        seen = table.agg(F.max("seen_until")).first()[0] if table is not None else None
+        return seen or dt.datetime(1900, 1, 1)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(~F.col("on_time")), f"{out}/late", batch_id)
-        counts = batch.groupBy("day", "op").agg(F.count_if("on_time").alias("changes"),
-                                                F.count_if(~F.col("on_time")).alias("late_changes"),
-                                                F.max("ingested_at").alias("seen_until"))
-        write_batch(counts, f"{out}/counts", batch_id)
-        all_counts = read_batches(spark, f"{out}/counts")
-        horizon = all_counts.agg(F.max("seen_until").alias("h"))
-        closed = (all_counts.groupBy("day", "op").agg(F.sum("changes").alias("changes"))
-                  .crossJoin(horizon)
-                  .where(F.to_timestamp_ntz(F.date_add("day", 1)) + F.lit(lateness) <= F.col("h")))
-        write_batch(closed.select("day", "op", "changes"), f"{out}/closed_days", batch_id)
-
-    run_until_consumed(tagged.writeStream.foreachBatch(sink), f"{out}/checkpoint")
-    counts = read_batches(spark, f"{out}/counts")
-    if counts is None:
+        batch.persist()
+        before = seen_until(counts.read(before=batch_id))
+        write_batch(batch.where(~F.col("on_time") | closed(before)), f"{out}/late_changes", batch_id)
+        added = batch.groupBy("day", "op").agg(F.count_if("on_time").alias("changes"),
+                                               F.count_if(~F.col("on_time")).alias("late_changes"),
+                                               F.max("ingested_at").alias("seen_until"))
+        current = counts.replace(with_previous(counts, batch_id, added).groupBy("day", "op").agg(
+            F.sum("changes").alias("changes"), F.sum("late_changes").alias("late_changes"),
+            F.max("seen_until").alias("seen_until")), batch_id)
+        batch.unpersist()
+        write_batch(current.where(closed(seen_until(current)) & ~closed(before)).select("day", "op", "changes"),
+                    f"{out}/closed_days", batch_id)
+
+    changes = file_stream(spark, changes_path, schemas.PLACE_CHANGES, max_files).dropDuplicates(["change_id"])
+    run_until_consumed(classify_lateness(changes, lateness).writeStream.foreachBatch(sink), f"{out}/checkpoint")
+    stored = counts.read()
+    if stored is None:
         return spark.createDataFrame([], "day date, op string, changes bigint, late_changes bigint")
-    return counts.groupBy("day", "op").agg(F.sum("changes").alias("changes"), F.sum("late_changes").alias("late_changes"))
+    return stored.drop("seen_until")
 
 
 def daily_change_counts(spark: SparkSession, d: str) -> DataFrame:
     return daily_change_counts_to(spark, _path(d, "place_changes"), run_dir(spark, "daily_change_counts"))
 
 
+def changed_listings(latest: DataFrame) -> DataFrame:
+    """Latest changes with the listing they leave as ``row``: binned, or null when it no longer counts."""
+    counts = ((F.col("op") == "upsert") & is_restaurant(F.col("record.categories"))
+              & usable_coordinates(F.col("record.latitude"), F.col("record.longitude")))
+    flat = latest.select("business_id", "changed_at", "ingested_at", "change_id",
+                         F.coalesce(counts, F.lit(False)).alias("counts"), "record.*")
+    return with_cuisine(with_h3_cell(flat)).select(
+        "business_id", "changed_at", "ingested_at", "change_id",
+        F.when(F.col("counts"), F.struct(*LISTING_COLUMNS)).alias("row"))
+
+
 def stream_scores_refresh_to(spark: SparkSession, places_path: str, changes_path: str, rent_path: str, out: str,
                              max_files: int | None = None) -> DataFrame:
-    """Rescore all markets after every batch of changes: one new extreme shifts every score."""
-    base = read_places(spark, places_path)
-    rent_wide = read_rent_wide(spark, rent_path)
-    changes = file_stream(spark, changes_path, schemas.PLACE_CHANGES, max_files)
+    """Rescore all markets after every batch of changes: one new extreme shifts every score.
+
+    The listings are cleaned and binned once, when the job first starts; a batch bins only the
+    listings that it changes."""
+    base, changed = CurrentTable(spark, f"{out}/listings"), CurrentTable(spark, f"{out}/changed_listings")
+    markets, scores = CurrentTable(spark, f"{out}/markets"), CurrentTable(spark, f"{out}/scores")
+    rents = rents_from_wide(read_rent_wide(spark, rent_path), None, rent_path)
+    if base.latest() is None:
+        listings = clean_places(read_places(spark, places_path))
+        base.replace(with_cuisine(with_h3_cell(listings)).select("business_id", *LISTING_COLUMNS))
+
+    def rescore(changes: DataFrame | None, version: int) -> None:
+        rows = base.read()
+        if changes is not None:
+            rows = (rows.join(changes.select("business_id"), "business_id", "left_anti").select(*LISTING_COLUMNS)
+                    .unionByName(changes.where("row is not null").select("row.*")))
+        scores.replace(score_markets(markets.replace(aggregate_markets(rows), version), rents), version)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/updates", batch_id)
-        latest = read_batches(spark, f"{out}/updates").groupBy("business_id").agg(F.max("c").alias("c"))
-        as_changes = latest.select("business_id", "c.*")
-        merged = merge_place_changes(base, as_changes)
-        write_batch(score_from_inputs(merged, rent_wide), f"{out}/scores", batch_id)
+        known = with_previous(changed, batch_id, changed_listings(latest_changes(batch)))
+        newest = known.groupBy("business_id").agg(
+            F.max(F.struct("changed_at", "ingested_at", "change_id", "row")).alias("c")).select("business_id", "c.*")
+        rescore(changed.replace(newest, batch_id), batch_id)
 
-    run_until_consumed(latest_change_stream(changes).writeStream.outputMode("update").foreachBatch(sink),
-                       f"{out}/checkpoint")
-    scores = read_batches(spark, f"{out}/scores")
-    if scores is None:
-        return score_from_inputs(base, rent_wide)
-    last = scores.agg(F.max("batch_id")).first()[0]
-    return scores.where(F.col("batch_id") == last).drop("batch_id")
+    if scores.latest() is None:
+        rescore(None, -1)
+    changes = file_stream(spark, changes_path, schemas.PLACE_CHANGES, max_files)
+    run_until_consumed(changes.writeStream.foreachBatch(sink), f"{out}/checkpoint")
+    return scores.read()
 
 
 def stream_scores_refresh(spark: SparkSession, d: str) -> DataFrame:
@@ -192,7 +207,7 @@ def stream_scores_refresh(spark: SparkSession, d: str) -> DataFrame:
 
 def market_partials(rows: DataFrame) -> DataFrame:
     """Additive running totals per (cell, cuisine, postal code); the postal code is in the
-    key so the modal code can be recovered without a second stateful operator."""
+    key so that the modal code can be found."""
     return rows.groupBy("cell_id", "cuisine_type", "postal_code").agg(
         F.count(F.lit(1)).alias("n"), F.sum("stars").alias("star_sum"), F.count("stars").alias("star_n"),
         F.sum("review_count").alias("review_sum"), F.count("review_count").alias("review_n"),
@@ -220,32 +235,19 @@ def markets_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def stream_market_metrics_to(spark: SparkSession, places_path: str, out: str, max_files: int | None = None) -> DataFrame:
-    listings = file_stream(spark, places_path, schemas.PLACES, max_files)
-    partials = market_partials(indexed_rows(clean_places(listings)))
+    totals, markets = CurrentTable(spark, f"{out}/totals"), CurrentTable(spark, f"{out}/markets")
+    sums = ["n", "star_sum", "star_n", "review_sum", "review_n", "lat_sum", "lng_sum"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/partials", batch_id)
-        # Refresh only the markets this batch touched.
-        touched = batch.select("cell_id", "cuisine_type").distinct()
-        current = latest_partials(read_batches(spark, f"{out}/partials"))
-        write_batch(markets_from_partials(current.join(touched, ["cell_id", "cuisine_type"], "left_semi")),
-                    f"{out}/markets", batch_id)
-
-    run_until_consumed(partials.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
-    stored = read_batches(spark, f"{out}/partials")
-    if stored is None:
-        return spark.createDataFrame([], schemas.MARKETS)
-    return markets_from_partials(latest_partials(stored))
+        current = totals.replace(
+            with_previous(totals, batch_id, market_partials(batch)).groupBy("cell_id", "cuisine_type", "postal_code")
+            .agg(*[F.sum(c).alias(c) for c in sums]), batch_id)
+        markets.replace(markets_from_partials(current), batch_id)
 
-
-def latest_partials(log: DataFrame) -> DataFrame:
-    """Running totals only grow, so the newest emitted row per key is the one with the
-    largest row count; the batch id breaks ties."""
-    keys = ["cell_id", "cuisine_type", "postal_code"]
-    newest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", "n", "star_sum", "star_n", "review_sum", "review_n",
-                                                   "lat_sum", "lng_sum")).alias("s"))
-    return newest.select(*keys, "s.n", "s.star_sum", "s.star_n", "s.review_sum", "s.review_n", "s.lat_sum",
-                         "s.lng_sum")
+    listings = indexed_rows(clean_places(file_stream(spark, places_path, schemas.PLACES, max_files)))
+    run_until_consumed(listings.writeStream.foreachBatch(sink), f"{out}/checkpoint")
+    stored = markets.read()
+    return spark.createDataFrame([], schemas.MARKETS) if stored is None else stored
 
 
 def stream_market_metrics(spark: SparkSession, d: str) -> DataFrame:
@@ -256,28 +258,21 @@ def stream_market_metrics(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_archive_ingest_to(spark: SparkSession, lines_path: str, out: str, member: str = ar.BUSINESS_MEMBER,
                              max_files: int | None = None) -> DataFrame:
-    """Keeps the candidate member lines of every archive as they land (re-deliveries dropped
-    by the state store) and re-parses the archives each batch touched."""
-    lines = file_stream(spark, lines_path, schemas.ARCHIVE_LINES, max_files)
-    candidates = (lines.where(ar.basename(F.col("member_name")) == F.lit(member))
-                  .dropDuplicates(["archive_id", "member_index", "line_no"]))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/candidates", batch_id)
-        touched = batch.select("archive_id").distinct()
-        stored = read_batches(spark, f"{out}/candidates", schemas.ARCHIVE_LINES)
-        extracted = ar.extract_member(stored.join(touched, "archive_id", "left_semi"), member)
-        parsed = ar.parse_lines(extracted)
-        write_batch(parsed.where("parsed").select(*ar.PARSED_COLUMNS), f"{out}/parsed", batch_id)
-        write_batch(parsed.where(~F.col("parsed")).select("archive_id", "line_no", "line"), f"{out}/quarantine",
-                    batch_id)
-
-    run_until_consumed(candidates.writeStream.foreachBatch(sink), f"{out}/checkpoint")
-    stored = read_batches(spark, f"{out}/candidates", schemas.ARCHIVE_LINES)
-    if stored is None:
-        return spark.createDataFrame([], ar.parse_business_lines(
-            ar.extract_member(spark.createDataFrame([], schemas.ARCHIVE_LINES))).schema)
-    return ar.parse_business_lines(ar.extract_member(stored, member))
+    """Parses every business line once, when it lands, whatever order lines and archives come in.
+
+    The stored table ``lines`` is split by ``parsed``: the part ``parsed=false`` is the quarantine.
+    An archive's first member of that name may land after a later one, so the member that counts
+    is chosen on reading."""
+    delivered = (file_stream(spark, lines_path, schemas.ARCHIVE_LINES, max_files)
+                 .where(ar.basename(F.col("member_name")) == F.lit(member))
+                 .dropDuplicates(["archive_id", "member_index", "line_no"]))
+    parsed = ar.parse_lines(delivered, keep=("member_index",))
+    run_until_consumed(parsed.writeStream.format("parquet").partitionBy("parsed").option("path", f"{out}/lines"),
+                       f"{out}/checkpoint")
+    lines = spark.read.schema(parsed.schema).parquet(f"{out}/lines")
+    chosen = lines.groupBy("archive_id").agg(F.min("member_index").alias("member_index"))
+    return (lines.where("parsed").join(chosen, ["archive_id", "member_index"], "left_semi")
+            .select(*ar.PARSED_COLUMNS))
 
 
 def stream_archive_ingest(spark: SparkSession, d: str) -> DataFrame:

@@ -4,10 +4,12 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from sitegap.operators.changes import merge_place_changes
+from sitegap.operators.changes import listing_history, merge_place_changes
 from sitegap.operators.markets import build_markets
 from sitegap.operators.places import clean_places
+from sitegap.plans import jobs
 from sitegap.sources import archives as ar
+from sitegap.sources.current_table import CurrentTable
 from sitegap.sources.schemas import PLACE_CHANGES
 from sitegap.sources.tables import read_archive_lines, read_place_changes, read_places
 from sitegap.streaming import jobs as sj
@@ -89,3 +91,80 @@ def test_daily_counts_cover_every_change(spark, odd_dir, scratch):
     counts = sj.daily_change_counts_to(spark, feed, f"{scratch}/daily", max_files=1)
     total = counts.agg(F.sum(F.col("changes") + F.col("late_changes"))).first()[0]
     assert total == read_place_changes(spark, f"{odd_dir}/place_changes.parquet").select("change_id").distinct().count()
+
+
+def _add_files(src, folder, parts, which):
+    table = pq.read_table(src)
+    step = (table.num_rows + parts - 1) // parts
+    os.makedirs(folder, exist_ok=True)
+    for i in which:
+        pq.write_table(table.slice(i * step, step), f"{folder}/part-{i:03d}.parquet")
+
+
+def _rows(df, *cols):
+    return sorted(map(tuple, df.select(*cols).collect()), key=repr)
+
+
+def test_streams_stop_and_go_on_with_one_row_per_key(spark, odd_dir, scratch):
+    """Half of the files, a stop, then the rest: stored tables have each key once."""
+    places, feed = f"{odd_dir}/places.parquet", f"{odd_dir}/place_changes.parquet"
+    lines = f"{odd_dir}/archive_lines.parquet"
+    for files in ([0, 3], [1, 2]):
+        _add_files(places, f"{scratch}/places", 4, files)
+        _add_files(feed, f"{scratch}/feed", 4, files)
+        _add_files(lines, f"{scratch}/lines", 4, files)
+        markets = sj.stream_market_metrics_to(spark, f"{scratch}/places", f"{scratch}/m", max_files=1)
+        scores = sj.stream_scores_refresh_to(spark, places, f"{scratch}/feed", f"{odd_dir}/rent_wide.parquet",
+                                             f"{scratch}/s", max_files=1)
+        parsed = sj.stream_archive_ingest_to(spark, f"{scratch}/lines", f"{scratch}/a", max_files=1)
+    stored = CurrentTable(spark, f"{scratch}/m/markets").read()
+    assert stored.count() == stored.select("cell_id", "cuisine_type").distinct().count() == markets.count()
+    cols = ["cell_id", "cuisine_type", "competitor_count", "avg_rating", "total_reviews", "dominant_zip"]
+    assert _rows(markets, *cols) == _rows(build_markets(clean_places(read_places(spark, places))), *cols)
+    cols += ["rent_index", "void_score"]
+    assert _rows(scores, *cols) == _rows(jobs.rescore_after_changes(spark, odd_dir), *cols)
+    batch = ar.parse_business_lines(ar.extract_member(read_archive_lines(spark, lines)))
+    assert _rows(parsed, *parsed.columns) == _rows(batch, *parsed.columns)
+    kept = spark.read.parquet(f"{scratch}/a/lines")
+    assert kept.count() == kept.select("archive_id", "member_index", "line_no").distinct().count()
+
+
+def test_closed_days_are_written_once_and_stay(spark, scratch):
+    def change(i, day, arrived):
+        at = dt.datetime(2025, 3, day)
+        return (i, "a", "upsert", at, dt.datetime(2025, 3, arrived, 1), "api", None)
+
+    # Day 1 closes on day 5 (two days of lateness, one of disorder); changes 4 and 5 come after that.
+    batches = [[change(1, 1, 1), change(2, 1, 2)], [change(3, 4, 6)], [change(4, 1, 3), change(5, 1, 9)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, PLACE_CHANGES).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        counts = sj.daily_change_counts_to(spark, f"{scratch}/feed", f"{scratch}/out")
+    closed = spark.read.parquet(f"{scratch}/out/closed_days")
+    assert [(r.day.day, r.changes) for r in closed.orderBy("day").collect()] == [(1, 2), (4, 1)]
+    assert _rows(spark.read.parquet(f"{scratch}/out/late_changes"), "change_id") == [(4,), (5,)]
+    assert {(r.day.day, r.changes, r.late_changes) for r in counts.collect()} == {(1, 3, 1), (4, 1, 0)}
+
+
+def test_merging_the_same_changes_again_writes_nothing(spark, odd_dir, scratch):
+    places = read_places(spark, f"{odd_dir}/places.parquet")
+    changes = read_place_changes(spark, f"{odd_dir}/place_changes.parquet")
+    early = changes.where(F.col("change_id") % 2 == 0)
+    jobs.merge_changes_into(spark, scratch, early, places)
+    merged = jobs.merge_changes_into(spark, scratch, changes, places)
+    version = CurrentTable(spark, f"{scratch}/places").latest()
+    again = jobs.merge_changes_into(spark, scratch, changes, places)
+    assert CurrentTable(spark, f"{scratch}/places").latest() == version and version.version == 1
+    want = merge_place_changes(places, changes)
+    # As text, since coordinates may be NaN.
+    assert repr(_rows(merged, *want.columns)) == repr(_rows(again, *want.columns)) == repr(_rows(want, *want.columns))
+
+
+def test_listing_history_follows_every_state(spark):
+    hour = dt.timedelta(hours=1)
+    feed = spark.createDataFrame([
+        (1, "a", "upsert", T0, T0, "api", _rec("A1")), (1, "a", "upsert", T0, T0, "api", _rec("A1")),
+        (2, "a", "upsert", T0, T0 + hour, "api", _rec("A1-corrected")),
+        (3, "a", "delete", T0 + hour, T0 + hour, "api", None),
+        (4, "a", "upsert", T0 + 2 * hour, T0 + 2 * hour, "api", None)], PLACE_CHANGES)
+    assert _rows(listing_history(feed), "business_id", "valid_from", "valid_to", "name") == [
+        ("a", T0, T0 + hour, "A1-corrected"), ("a", T0 + 2 * hour, None, None)]
