@@ -8,17 +8,19 @@ under a fresh folder of the checkpoint root (see :mod:`sitegap.plans.workspace`)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitegap.operators import changes as ch
-from sitegap.operators import insights, layers, markets as mk, places as pl, rent as rt, scoring as sc
-from sitegap.plans.scoring import markets_from_places, read_stored, rents_from_wide, run_scoring
+from sitegap.operators import insights, layers, markets as mk, places as pl, rent as rt, scoring as sc, trends, voids
+from sitegap.plans import dashboard, deliveries
+from sitegap.plans.reports import report
+from sitegap.plans.scoring import markets_from_places, read_stored, report_best, rents_from_wide, run_scoring
 from sitegap.plans.workspace import run_dir
 from sitegap.sources import archives as ar
 from sitegap.sources import schemas, scores_csv
 from sitegap.sources.current_table import CurrentTable
-from sitegap.sources.tables import (read_archive_lines, read_place_changes, read_places, read_postal_lookup,
+from sitegap.sources.tables import (column_name, read_archive_lines, read_place_changes, read_places, read_postal_lookup,
                                     read_rent_wide)
 
 EXAMPLE_PERIOD = "rent_2024_06_30"
@@ -71,7 +73,15 @@ def _scores(spark, d):
 # ---- listings -------------------------------------------------------------------------
 
 def clean_places(spark: SparkSession, d: str) -> DataFrame:
-    return _clean(spark, d)
+    """Stores the clean listings and reports how many rows each test leaves, counted on the way."""
+    path, seen = f"{run_dir(spark, 'clean_places')}/places", Observation()
+    places = _places(spark, d).select(*schemas.ANALYSIS_COLUMNS)
+    category, coordinates = pl.keep_mask(places)
+    counted = places.observe(seen, F.count(F.lit(1)).alias("raw"), F.count_if(category).alias("category"),
+                             F.count_if(category & coordinates).alias("valid"))
+    pl.clean_places(counted).write.parquet(path)
+    report("listings: %(raw)s rows, %(category)s restaurants, %(valid)s of them with usable coordinates", seen.get)
+    return spark.read.parquet(path)
 
 
 def quarantine_places(spark: SparkSession, d: str) -> DataFrame:
@@ -152,8 +162,29 @@ def competition_summary(spark: SparkSession, d: str) -> DataFrame:
 
 # ---- rent ----------------------------------------------------------------------------
 
+def _stored_snapshot(spark, rent_wide, period, source):
+    """Stores the rents of one month and reports how many rows had one."""
+    path, raw, valid = f"{run_dir(spark, 'rent_snapshot')}/rents", Observation(), Observation()
+    period, rows = rt.choose_period(rent_wide, period, source), F.count(F.lit(1)).alias("rows")
+    counted = rent_wide.select("region_name", "state_name", period).observe(raw, rows)
+    rt.rent_snapshot(counted, period, source).observe(valid, rows).write.parquet(path)
+    total, kept = raw.get["rows"], valid.get["rows"]
+    report("rents of %s: %s rows, %s valid, %s dropped", period, total, kept, total - kept)
+    return spark.read.parquet(path)
+
+
 def load_rent_snapshot(spark: SparkSession, d: str) -> DataFrame:
-    return rt.rent_snapshot(_rent_wide(spark, d), None, _p(d, "rent_wide"))
+    return _stored_snapshot(spark, _rent_wide(spark, d), None, _p(d, "rent_wide"))
+
+
+def rent_from_csv(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
+    """Rents of one month (a heading such as 2024-06-30; by default the latest) from the published CSV."""
+    return _stored_snapshot(spark, read_rent_wide(spark, path, "csv"), month and column_name(month), path)
+
+
+def market_trend(spark: SparkSession, d: str) -> DataFrame:
+    """Markets ranked by how fast the rent of their postal code rises."""
+    return trends.market_trends(_markets(spark, d), rt.rent_history_long(_rent_wide(spark, d)))
 
 
 def rent_history_long(spark: SparkSession, d: str) -> DataFrame:
@@ -165,7 +196,7 @@ def rent_profile(spark: SparkSession, d: str) -> DataFrame:
 
 
 def duplicate_rent_codes(spark: SparkSession, d: str) -> DataFrame:
-    return rt.duplicate_rent_codes(load_rent_snapshot(spark, d))
+    return rt.duplicate_rent_codes(rt.rent_snapshot(_rent_wide(spark, d), None, _p(d, "rent_wide")))
 
 
 def rent_match_rate(spark: SparkSession, d: str) -> DataFrame:
@@ -219,6 +250,13 @@ def city_market_scores(spark: SparkSession, d: str, city: str | None = None) ->
     return sc.score_markets(_stored_markets(spark, subset), _rents(spark, d))
 
 
+def unserved_markets(spark: SparkSession, d: str) -> DataFrame:
+    """Cuisines that an area lacks altogether, scored by its demand and rent."""
+    path = f"{run_dir(spark, 'unserved_markets')}/totals"
+    mk.market_partials(mk.indexed_rows(_clean(spark, d))).write.parquet(path)
+    return voids.unserved_markets(spark.read.parquet(path), _rents(spark, d))
+
+
 def weight_sensitivity(spark: SparkSession, d: str) -> DataFrame:
     return insights.weight_sensitivity(sc.score_factors(_markets(spark, d), _rents(spark, d)))
 
@@ -233,6 +271,13 @@ def dashboard_report(spark: SparkSession, d: str) -> DataFrame:
     return insights.dashboard_report(_scores(spark, d), _lookup(spark, d))
 
 
+def publish_dashboard(spark: SparkSession, d: str) -> DataFrame:
+    """Scores once, then prepares the dashboard of every cuisine choice from the stored scores."""
+    out = run_dir(spark, "publish_dashboard")
+    run_scoring(spark, _p(d, "places"), _p(d, "rent_wide"), out, stop_after=2)
+    return dashboard.publish_dashboard(spark, f"{out}/scores", _lookup(spark, d), f"{out}/dashboard")
+
+
 def opportunity_matrix(spark: SparkSession, d: str) -> DataFrame:
     return insights.opportunity_matrix(_scores(spark, d))
 
@@ -297,7 +342,10 @@ def build_map_layer(spark: SparkSession, d: str, cuisine: str = insights.ALL) ->
 def export_scores_csv(spark: SparkSession, d: str) -> DataFrame:
     """Writes the scores CSV and returns its rows as the strings in the file."""
     out = run_dir(spark, "export_scores_csv")
-    scores_csv.export_scores_csv(_scores(spark, d), f"{out}/scores_csv")
+    _scores(spark, d).write.parquet(f"{out}/scores")
+    scores = read_stored(spark, f"{out}/scores", schemas.SCORES)
+    scores_csv.export_scores_csv(scores, f"{out}/scores_csv")
+    report_best(scores)
     return scores_csv.read_scores_text(spark, f"{out}/scores_csv")
 
 
@@ -351,6 +399,11 @@ def rescore_after_changes(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scores")
 
 
+def score_movements(spark: SparkSession, d: str) -> DataFrame:
+    """How each market's score and competition moved by the change feed."""
+    return trends.score_movements(_scores(spark, d), rescore_after_changes(spark, d))
+
+
 # ---- archives ------------------------------------------------------------------------
 
 def _lines(spark, d):
@@ -358,20 +411,11 @@ def _lines(spark, d):
 
 
 def extract_business_member(spark: SparkSession, d: str) -> DataFrame:
-    return ar.extract_member(_lines(spark, d))
+    return deliveries.extract_new_archives(spark, _lines(spark, d), run_dir(spark, "extract_business_member"))
 
 
 def parse_business_lines(spark: SparkSession, d: str) -> DataFrame:
-    """Stores every line with what was wrong in it; returns the lines that are listings.
-
-    ``lines`` keeps the flags of wrongly typed fields, ``quarantine`` the lines that are no
-    complete JSON object.
-    """
-    out = run_dir(spark, "parse_business_lines")
-    ar.parse_lines(ar.extract_member(_lines(spark, d))).write.parquet(f"{out}/lines")
-    lines = spark.read.parquet(f"{out}/lines")
-    lines.where("not parsed").select("archive_id", "line_no", "line").write.parquet(f"{out}/quarantine")
-    return lines.where("parsed").select(*ar.PARSED_COLUMNS)
+    return deliveries.store_parsed(spark, ar.extract_member(_lines(spark, d)), run_dir(spark, "parse_business_lines"))
 
 
 def archive_member_inventory(spark: SparkSession, d: str) -> DataFrame:

@@ -41,6 +41,13 @@ def extract_member(lines: DataFrame, member: str = BUSINESS_MEMBER) -> DataFrame
             .select("archive_id", "archive_path", "member_name", "line_no", "line"))
 
 
+def archives_without(lines: DataFrame, member: str = BUSINESS_MEMBER) -> DataFrame:
+    """The archives that lack the member."""
+    found = F.max(basename(F.col("member_name")) == F.lit(member))
+    return (lines.groupBy("archive_id").agg(F.min("archive_path").alias("archive_path"), found.alias("found"))
+            .where(~F.col("found")).select("archive_id", "archive_path", F.lit(member).alias("member")))
+
+
 def member_inventory(lines: DataFrame, member: str = BUSINESS_MEMBER) -> DataFrame:
     per_archive = lines.groupBy("archive_id").agg(
         F.min("archive_path").alias("archive_path"), F.count_distinct("member_index").alias("members"),

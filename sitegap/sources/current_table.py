@@ -13,7 +13,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 VERSIONS = "version bigint, folder string, stored_at timestamp_ntz"
 
@@ -23,13 +22,11 @@ class CurrentTable:
         self.spark, self.path = spark, path.rstrip("/")
         run = uuid.uuid4().hex
         self.folders = [f"{run}-a", f"{run}-b"]
+        spark.createDataFrame([], VERSIONS).write.mode("ignore").parquet(f"{self.path}/versions")
 
     def latest(self, before: int | None = None):
         """The newest version's row in the list of versions (below ``before``), or None."""
-        try:
-            versions = self.spark.read.schema(VERSIONS).parquet(f"{self.path}/versions")
-        except AnalysisException:
-            return None
+        versions = self.spark.read.schema(VERSIONS).parquet(f"{self.path}/versions")
         if before is not None:
             versions = versions.where(F.col("version") < before)
         return versions.orderBy(F.desc("version"), F.desc("stored_at")).first()

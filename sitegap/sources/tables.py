@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 from sitegap.sources import schemas
 
 MONTH_COLUMN = re.compile(r"^rent_[0-9]{4}_[0-9]{2}_[0-9]{2}$")
+PUBLISHED_MONTH = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$")
+#: Headings of the rent index as published, in the order of ``schemas.RENT_FIXED``.
+PUBLISHED_HEADINGS = ["RegionID", "SizeRank", "RegionName", "RegionType", "StateName", "State", "City", "Metro",
+                      "CountyName"]
 
 
 def read_places(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -42,6 +46,12 @@ def month_columns(columns: list[str]) -> list[str]:
     return sorted(c for c in columns if MONTH_COLUMN.match(c))
 
 
+def column_name(heading: str) -> str:
+    """Our name for a heading of the published rent file; other headings stay as they are."""
+    names = dict(zip(PUBLISHED_HEADINGS, schemas.RENT_FIXED.fieldNames()))
+    return names.get(heading, PUBLISHED_MONTH.sub(r"rent_\1_\2_\3", heading))
+
+
 def read_rent_wide(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The wide monthly rent file: declared fixed columns plus one DOUBLE per month column.
 
@@ -50,8 +60,9 @@ def read_rent_wide(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     when it has no month column.
     """
     if fmt == "csv":
-        header = spark.read.option("header", True).csv(path).columns
-        raw = spark.read.option("header", True).schema(
+        header = spark.read.option("header", True).option("escape", '"').csv(path).columns
+        header = [column_name(c) for c in header]
+        raw = spark.read.option("header", True).option("escape", '"').schema(
             T.StructType([T.StructField(c, T.StringType()) for c in header])).csv(path)
         fixed = {f.name: f.dataType for f in schemas.RENT_FIXED.fields}
         cols = [F.col(f"`{c}`").try_cast(fixed.get(c, T.DoubleType() if MONTH_COLUMN.match(c) else T.StringType())).alias(c)

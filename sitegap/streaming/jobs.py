@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sitegap.functions.columns import is_restaurant, usable_coordinates
 from sitegap.functions.h3cells import with_h3_cell
 from sitegap.operators.changes import RECORD_FIELDS, latest_changes
-from sitegap.operators.markets import aggregate_markets, indexed_rows
+from sitegap.operators.markets import aggregate_markets, indexed_rows, market_partials, markets_from_partials
 from sitegap.operators.places import clean_places, with_cuisine
 from sitegap.operators.scoring import score_markets
 from sitegap.plans.scoring import rents_from_wide
@@ -205,35 +205,6 @@ def stream_scores_refresh(spark: SparkSession, d: str) -> DataFrame:
 
 # ---- appended listings ------------------------------------------------------------------
 
-def market_partials(rows: DataFrame) -> DataFrame:
-    """Additive running totals per (cell, cuisine, postal code); the postal code is in the
-    key so that the modal code can be found."""
-    return rows.groupBy("cell_id", "cuisine_type", "postal_code").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("star_sum"), F.count("stars").alias("star_n"),
-        F.sum("review_count").alias("review_sum"), F.count("review_count").alias("review_n"),
-        F.sum("latitude").alias("lat_sum"), F.sum("longitude").alias("lng_sum"))
-
-
-def markets_from_partials(partials: DataFrame) -> DataFrame:
-    per_market = partials.groupBy("cell_id", "cuisine_type").agg(
-        F.sum("n").alias("competitor_count"), F.sum("star_sum").alias("star_sum"), F.sum("star_n").alias("star_n"),
-        F.sum("review_sum").alias("review_sum"), F.sum("review_n").alias("review_n"),
-        F.sum("lat_sum").alias("lat_sum"), F.sum("lng_sum").alias("lng_sum"))
-    # Modal postal code: most rows, lowest code on a tie (nulls never win).
-    zips = partials.where(F.col("postal_code").isNotNull()).groupBy("cell_id", "cuisine_type", "postal_code").agg(
-        F.sum("n").alias("n"))
-    modal = zips.groupBy("cell_id", "cuisine_type").agg(
-        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("postal_code").alias("z"))).alias("m"))
-    j = per_market.join(modal, ["cell_id", "cuisine_type"], "left")
-    return j.select(
-        "cell_id", "cuisine_type", "competitor_count",
-        F.round(F.col("star_sum") / F.when(F.col("star_n") > 0, F.col("star_n")), 2).alias("avg_rating"),
-        F.when(F.col("review_n") > 0, F.col("review_sum")).alias("total_reviews"),
-        F.col("m.z").alias("dominant_zip"),
-        F.round(F.col("lat_sum") / F.col("competitor_count"), 6).alias("latitude"),
-        F.round(F.col("lng_sum") / F.col("competitor_count"), 6).alias("longitude"))
-
-
 def stream_market_metrics_to(spark: SparkSession, places_path: str, out: str, max_files: int | None = None) -> DataFrame:
     totals, markets = CurrentTable(spark, f"{out}/totals"), CurrentTable(spark, f"{out}/markets")
     sums = ["n", "star_sum", "star_n", "review_sum", "review_n", "lat_sum", "lng_sum"]

@@ -22,6 +22,7 @@ CASES = [
     ("duplicate_rent_codes", rent.DUPLICATE_RENT_CODES_SQL),
     ("zip_location", insights.ZIP_LOCATION_SQL),
     ("merge_place_changes", changes.MERGED_PLACES_SQL),
+    ("listing_history", changes.LISTING_HISTORY_SQL),
     ("extract_business_member", archives.BUSINESS_MEMBER_LINES_SQL),
 ]
 TABLES = ["places", "rent_wide", "postal_lookup", "place_changes", "archive_lines"]
