@@ -25,8 +25,9 @@ MAX_LABELLED = 40_000
 #: Words and stems are counted in a table of this fixed size.
 SLOTS = 1 << 20
 STEM_LETTERS = 4
-#: How many counts a stem weighs for its words, and all words for a stem.
-PRIOR = 5.0
+#: How many counts a stem weighs for its words, and all words for a stem.  This and ``COST`` gave the
+#: lowest log loss when one half of the labelled texts for learning was scored by the other.
+PRIOR = 3.0
 #: What each word costs a passage, so that a passage ends where toxic words do.
 COST = 2.0
 #: A passage is reported when fewer clean texts than this share have one as strong.
