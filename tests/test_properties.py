@@ -15,7 +15,7 @@ def test_clean_and_quarantine_partition_the_input(spark, odd_dir):
 
 def test_sweep_cells_grow_with_resolution_and_sketch_is_exact_when_small(spark, data_root):
     clean = pl.clean_places(read_places(spark, os.path.join(data_root, "sf0.001", "places.parquet")))
-    sweep = {r.resolution: r for r in mk.resolution_sweep(clean).collect()}
+    sweep = {r.resolution: r for r in mk.resolution_sweep(mk.listings_per_point(clean)).collect()}
     assert sweep[7].cells <= sweep[8].cells <= sweep[9].cells
     exact = mk.distinct_cells(clean).first().cells
     assert sweep[8].cells == exact
