@@ -151,18 +151,19 @@ def align(wrapper: list[Group], page: list[Group]) -> list[Group]:
 def infer(pages: list[list[tuple[str, str, bool, bool]]]) -> dict:
     """The wrapper of pages: its expression, the articles in it, and the furniture.
 
-    Furniture is what repeats as links, and fixed text outside an article.  Fixed text counts
-    only from three pages on, and only if most text differs: copies of one article would
-    otherwise pass for a template.
+    Furniture is fixed text and what repeats as links.  Fixed text counts only from three pages
+    on, and only if most text differs: copies of one article would otherwise pass for a template.
+    Links inside an article must stand in three pages and in all of them, as its own lists stay.
     """
     folded = sorted((fold(own) for blocks in pages if (own := [b for b in blocks if not b[3]])), key=len, reverse=True)
     wrapper = folded[0] if folded else []
     for page in folded[1:]:
         wrapper = align(wrapper, page)
     fixed = [(p, t) for g in wrapper if not g.optional for p, t in zip(g.paths, g.texts) if t is not None]
-    told = len(folded) >= 3 and 2 * sum(len(t) for _, t in fixed) < sum(g.chars for g in wrapper)
-    furniture = {f"{p}\t{t}" for p, t in fixed if told and not article_of(p)}
-    furniture |= {p for g in wrapper if g.links and g.repeated for p in g.paths if not article_of(p)}
+    many = len(folded) >= 3
+    told = many and 2 * sum(len(t) for _, t in fixed) < sum(g.chars for g in wrapper)
+    furniture = {f"{p}\t{t}" for p, t in fixed if told}
+    furniture |= {p for g in wrapper if g.links and g.repeated for p in g.paths if many and not g.optional or not article_of(p)}
     return {"expression": " ".join(
         f"({' '.join(p if t is None else f'{p}={t[:20]!r}' for p, t in zip(g.paths, g.texts))}){'+' * g.repeated}{'?' * g.optional}"
         for g in wrapper), "articles": sorted({x for g in wrapper for p in g.paths if (x := article_of(p))}),

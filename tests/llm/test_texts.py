@@ -223,6 +223,14 @@ def test_page_text_without_furniture():
     assert html_wrappers.main_text(None) == html_wrappers.main_text("") == ""
 
 
+def test_template_parts_inside_articles_go():
+    page = lambda i: (f"<article><h1>Head {i}</h1><p class=x>Our terms</p><p>Text {i} {'long ' * (9 + i)}</p>"
+                      f"<ul><li><a>More {i}</a><li><a>Other {i}</a></ul></article>")
+    wrapper = html_wrappers.infer([html_wrappers.page_blocks(page(i)) for i in range(4)])
+    assert html_wrappers.main_text(page(7), wrapper) == f"Head 7\nText 7 {'long ' * 16}".strip()
+    assert "Other 7" in html_wrappers.main_text(page(7))
+
+
 @pytest.mark.parametrize("rows", [ODD, []], ids=["odd", "empty"])
 def test_all_stages_take_odd_and_empty_tables(spark, rows):
     pipeline = pytest.importorskip("corpus_pipeline")
