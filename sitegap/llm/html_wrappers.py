@@ -36,6 +36,9 @@ ASIDE_TAGS = set("head nav footer aside form menu dialog".split())
 ASIDE_NAMES = set("ad ads adv advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                   "disclaimer footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted "
                   "promotion related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside those in a name, as in "site-footer"; "has-sidebar" names something else.
+NAME_FILLERS = set("area bar block bottom box button buttons container form inner items left links list main outer page post posts "
+                   "primary right secondary section site top wrap wrapper".split())
 ARTICLE = {"article", "main"}
 #: Elements that a new one of their kind closes, as authors leave out the end tags.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"},
@@ -46,19 +49,24 @@ def page_blocks(page: str | None) -> list[tuple[str, str, bool, bool]]:
     """The page's texts as (path, text, in a link, set aside), one for each block.
 
     The path names the open block elements with their classes.  A block is set aside if one of
-    its elements is a menu, footer or the like by its tag or name.  Unclosed elements end with
-    the element around them.
+    its elements is a menu, footer or the like by its tag or name, unless that element holds an
+    article or, on a page without one, most of the text outside links.  Unclosed elements end
+    with the element around them.
     """
     blocks, parts, links = [], [], 0
-    # Each open element: tag, its label for the path, whether it sets its text aside.
-    stack: list[tuple[str, str, bool]] = []
+    # Each open element: tag, its label for the path, and its number if it may set its text aside.
+    stack: list[tuple[str, str, int]] = []
+    held, around_articles, has_article = [0], set(), False  # characters outside links: of the page, then by number
 
     def end_block() -> None:
         nonlocal parts, links
         text = " ".join("".join(parts).split())
         if text:
             path = "/".join(label for tag, label, _ in stack if tag not in INLINE)
-            blocks.append((path, text, links * 2 > len(text), any(aside for *_, aside in stack)))
+            link, asides = links * 2 > len(text), {aside for *_, aside in stack if aside}
+            blocks.append((path, text, link, asides))
+            for i in () if link else {0, *asides}:
+                held[i] += len(text)
         parts, links = [], 0
 
     for found in TOKEN.finditer(page or ""):
@@ -86,12 +94,23 @@ def page_blocks(page: str | None) -> list[tuple[str, str, bool, bool]]:
             while stack and (stack[-1][0] in INLINE or stack[-1][0] in SELF_CLOSING.get(tag, ())):
                 stack.pop()
         names = [n for m in NAMES.findall(attributes) for n in " ".join(m).lower().split()]
-        words = {w for n in names for w in re.split(r"[^a-z]+", n)}
         in_article = any(t in ARTICLE for t, *_ in stack)
-        aside = tag in ASIDE_TAGS or tag == "header" and not in_article or tag not in ARTICLE | {"body", "html"} and bool(words & ASIDE_NAMES)
-        stack.append((tag, ".".join([tag, *names]), aside))
+        if tag in ARTICLE:
+            has_article = True
+            around_articles.update(aside for *_, aside in stack)
+        aside = tag in ASIDE_TAGS or tag == "header" and not in_article or tag not in ARTICLE | {"body", "html"} and any(map(names_aside, names))
+        if aside:
+            held.append(0)
+        stack.append((tag, ".".join([tag, *names]), len(held) - 1 if aside else 0))
     end_block()
-    return blocks
+    kept = around_articles if has_article else {i for i, n in enumerate(held) if 2 * n > held[0]}
+    return [(path, text, link, bool(asides - kept)) for path, text, link, asides in blocks]
+
+
+def names_aside(name: str) -> bool:
+    """Whether a whole class, id or role names a part that holds no article text."""
+    words = set(re.findall(r"[a-z]+", name))
+    return bool(words & ASIDE_NAMES) and words <= ASIDE_NAMES | NAME_FILLERS
 
 
 class Group:

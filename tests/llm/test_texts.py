@@ -231,6 +231,14 @@ def test_template_parts_inside_articles_go():
     assert "Other 7" in html_wrappers.main_text(page(7))
 
 
+@pytest.mark.parametrize("around", ["div class='content-sidebar-wrap'", "div class=no-sidebar", "div class=widget", "form"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_containers_keep_the_text_they_hold(around, inner):
+    page = (f"<body><{around}><div class=site-footer>About us</div><{inner}><p>{'The text. ' * 9}</p></{inner}>"
+            f"<nav><a>{'Menu ' * 99}</a></nav></{around.split()[0]}></body>")
+    assert html_wrappers.main_text(page) == ("The text. " * 9).strip()
+
+
 @pytest.mark.parametrize("rows", [ODD, []], ids=["odd", "empty"])
 def test_all_stages_take_odd_and_empty_tables(spark, rows):
     pipeline = pytest.importorskip("corpus_pipeline")
