@@ -1,29 +1,26 @@
 """Main text of web pages through wrappers inferred for each host.
 
-Pages of one host come from few templates.  The token streams of some of its pages are aligned
-one after the other into a union-free regular expression: tokens that all pages share stay,
-differing texts become slots, parts that only some pages have become optional groups, and
-neighbouring equal parts become repeated groups.  What is left of the host's fixed texts, menus
-and link lists after that is known; the slots inside the article are its text.
+Pages of one host come from few templates.  All pages of a template are aligned by the paths of
+their blocks: a text that most of them have at the same path belongs to the template, and so does
+a list of links at a path where most have one.  These are the wrapper's furniture; the differing
+texts are its slots, and the slots inside the article are a page's text.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
-from itertools import groupby
-from difflib import SequenceMatcher
+from collections import Counter
 
-import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitegap.llm.text import Workspace, table
 
-#: A wrapper is inferred from at most so many different pages of a host.
-SAMPLE_PAGES = 12
+#: Furniture stands on at least so many different pages.
+MIN_PAGES = 3
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe|object|select|button|title)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)/?>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
@@ -40,6 +37,8 @@ ASIDE_NAMES = set("ad ads adv advert advertisement banner breadcrumb breadcrumbs
 NAME_FILLERS = set("area bar block bottom box button buttons container form inner items left links list main outer page post posts "
                    "primary right secondary section site top wrap wrapper".split())
 ARTICLE = {"article", "main"}
+#: Elements of running text, which differ between pages of one template.
+PROSE = set("address blockquote dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary table tbody td tfoot th thead tr ul".split())
 #: Elements that a new one of their kind closes, as authors leave out the end tags.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"},
                 "dd": {"dt", "dd"}, "option": {"option"}}
@@ -113,31 +112,9 @@ def names_aside(name: str) -> bool:
     return bool(words & ASIDE_NAMES) and words <= ASIDE_NAMES | NAME_FILLERS
 
 
-class Group:
-    """A part of a wrapper: neighbouring blocks by path, once or repeated, in all pages or some.
-
-    ``texts`` holds the text that all pages have at a path, or None for a slot.
-    """
-
-    def __init__(self, blocks: list[tuple[str, str, bool, bool]], size: int):
-        self.paths = tuple(b[0] for b in blocks[:size])
-        rounds = [blocks[i:i + size] for i in range(0, len(blocks), size)]
-        self.repeated, self.optional = len(rounds) > 1, False
-        self.texts = [t[0] if len(t := list({r[k][1] for r in rounds})) == 1 else None for k in range(size)]
-        self.links = all(b[2] for b in blocks)
-        self.chars = sum(len(b[1]) for b in blocks)
-        self.blocks = len(blocks)
-
-    def merge(self, other: Group) -> None:
-        self.repeated |= other.repeated
-        self.optional |= other.optional
-        self.links &= other.links
-        self.texts = [a if a == b else None for a, b in zip(self.texts, other.texts)]
-
-
-def fold(blocks: list[tuple[str, str, bool, bool]]) -> list[Group]:
-    """Neighbouring equal runs of up to three paths become one repeated group."""
-    groups, i, paths = [], 0, [b[0] for b in blocks]
+def link_lists(blocks: list[tuple[str, str, bool, bool]]) -> set[str]:
+    """Paths of the link lists: neighbouring equal runs of up to three paths, all of them links."""
+    lists, i, paths = set(), 0, [b[0] for b in blocks]
     while i < len(blocks):
         best = (1, 1)
         for size in (1, 2, 3):
@@ -146,47 +123,11 @@ def fold(blocks: list[tuple[str, str, bool, bool]]) -> list[Group]:
                 times += 1
             if times > 1 and size * times > best[0] * best[1]:
                 best = (size, times)
-        groups.append(Group(blocks[i:i + best[0] * best[1]], best[0]))
-        i += best[0] * best[1]
-    return groups
-
-
-def align(wrapper: list[Group], page: list[Group]) -> list[Group]:
-    """Resolve the mismatches between a wrapper and one more page."""
-    out = []
-    match = SequenceMatcher(None, [g.paths for g in wrapper], [g.paths for g in page], autojunk=False)
-    for kind, a, b, c, d in match.get_opcodes():
-        if kind == "equal":
-            for known, new in zip(wrapper[a:b], page[c:d]):
-                known.merge(new)
-                out.append(known)
-        else:
-            for group in [*wrapper[a:b], *page[c:d]]:
-                group.optional = True
-                out.append(group)
-    return out
-
-
-def infer(pages: list[list[tuple[str, str, bool, bool]]]) -> dict:
-    """The wrapper of pages: its expression, the articles in it, and the furniture.
-
-    Furniture is fixed text and what repeats as links.  Fixed text counts only from three pages
-    on, and only if most text differs: copies of one article would otherwise pass for a template.
-    Links inside an article must stand in three pages and in all of them, as its own lists stay.
-    """
-    folded = sorted((fold(own) for blocks in pages if (own := [b for b in blocks if not b[3]])), key=len, reverse=True)
-    wrapper = folded[0] if folded else []
-    for page in folded[1:]:
-        wrapper = align(wrapper, page)
-    fixed = [(p, t) for g in wrapper if not g.optional for p, t in zip(g.paths, g.texts) if t is not None]
-    many = len(folded) >= 3
-    told = many and 2 * sum(len(t) for _, t in fixed) < sum(g.chars for g in wrapper)
-    furniture = {f"{p}\t{t}" for p, t in fixed if told}
-    furniture |= {p for g in wrapper if g.links and g.repeated for p in g.paths if many and not g.optional or not article_of(p)}
-    return {"expression": " ".join(
-        f"({' '.join(p if t is None else f'{p}={t[:20]!r}' for p, t in zip(g.paths, g.texts))}){'+' * g.repeated}{'?' * g.optional}"
-        for g in wrapper), "articles": sorted({x for g in wrapper for p in g.paths if (x := article_of(p))}),
-        "furniture": sorted(furniture)}
+        end = i + best[0] * best[1]
+        if best[1] > 1 and all(b[2] for b in blocks[i:end]):
+            lists.update(paths[i:end])
+        i = end
+    return lists
 
 
 def article_of(path: str) -> str:
@@ -196,61 +137,117 @@ def article_of(path: str) -> str:
     return "" if at is None else "/".join(labels[:at + 1])
 
 
-def main_text(page: str | None, wrapper: dict | None = None) -> str:
-    """The slots of the article, in page order, one a line.
-
-    Where the wrapper has an article, its slots are the text; otherwise all slots but the
-    furniture.  A page with an article that the wrapper lacks gets a wrapper of its own.
-    """
-    blocks = page_blocks(page)
-    articles = {article_of(path) for path, _ in groupby(b[0] for b in blocks if not b[3])} - {""}
-    if wrapper is None or not articles <= set(wrapper["articles"]) or wrapper["articles"] and not articles:
-        wrapper = infer([blocks])
-    wanted, furniture = set(wrapper["articles"]), set(wrapper["furniture"])
-    return "\n".join(text for path, text, link, aside in blocks
-                     if not aside and (not wanted or article_of(path) in wanted)
-                     and f"{path}\t{text}" not in furniture and not (link and path in furniture))
+def key_of(*parts: str) -> int:
+    """A signed 64-bit key, never 0."""
+    return (xxhash.xxh64_intdigest("\t".join(parts)) - 2**63) or 1
 
 
-def host_wrappers(pages: DataFrame, work: Workspace, sample: int = SAMPLE_PAGES) -> DataFrame:
-    """One row per host of ``pages`` (host, page_id, html) with its wrapper as JSON.
+def read_page(blocks: list[tuple[str, str, bool, bool]]) -> tuple[int, list[tuple[str, int, int]], dict[int, int]]:
+    """The page's template, its lines, and what it shows of its wrapper.
 
-    The sample takes different pages with the smallest hashes.  Each task first picks its own
-    candidates, so a host with very many pages sends no more of them than any other.
+    A template is the set of containers that the texts stand in.  A line is a text of the article,
+    or of the whole page without one, with the key of its text at its path and, for a link, the key
+    of a link list there.  Link lists outside an article are no lines.  The last part has the keys
+    of all lines with their lengths, those of the link lists with 0, and at 0 the length of all.
+    """
+    own = [b for b in blocks if not b[3]]
+    own = [b for b in own if article_of(b[0])] or own
+    lists, template = link_lists(own), set()
+    for path in {b[0] for b in own}:
+        labels = path.split("/")
+        while labels and labels[-1].partition(".")[0] in PROSE:
+            labels.pop()
+        template.add("/".join(labels))
+    lines = [(text, key_of(path, text), key_of(path) if link else 0) for path, text, link, _ in own
+             if not link or path not in lists or article_of(path)]
+    shown = {key: len(text) for text, key, _ in lines} | {key_of(path): 0 for path in lists}
+    return key_of(*sorted(template)), lines, shown | {0: sum(len(text) for text, *_ in lines)}
+
+
+def infer(pages: list[list[tuple[str, str, bool, bool]]]) -> set[int]:
+    """The furniture of pages of one template; :func:`host_wrappers` does the same for tables."""
+    different = {frozenset(shown): shown for *_, shown in map(read_page, pages)}.values()
+    counts = Counter(key for shown in different for key in shown)
+    most = {key for key, n in counts.items() if key and n >= MIN_PAGES and 2 * n > len(different)}
+    length = {key: n for shown in different for key, n in shown.items()}
+    told = 2 * sum(length[key] for key in most) * len(different) < sum(shown[0] for shown in different)
+    return {key for key in most if told or not length[key]}
+
+
+def main_text(page: str | None, furniture: set[int] = frozenset()) -> str:
+    """The lines of a page that are not furniture, in page order."""
+    return "\n".join(text for text, key, links in read_page(page_blocks(page))[1] if key not in furniture and links not in furniture)
+
+
+def host_wrappers(pages: DataFrame, work: Workspace) -> DataFrame:
+    """The furniture of each host's templates, from all of ``pages`` (host, html).
+
+    Template 0 is the host as a whole, for templates of few pages.  Keys that stand on most pages
+    of a template are few, as their texts fit on a page or two.
     """
-    own = Window.partitionBy("host").orderBy("hash")
-    chosen = work.store(
-        pages.where("html is not null").groupBy("host", F.xxhash64("html").alias("hash")).agg(F.min("page_id").alias("page_id"))
-        .withColumn("place", F.row_number().over(own)).where(F.col("place") <= sample).select("host", "page_id"), "sample")
-
-    def learn(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [key[0]], "wrapper": [json.dumps(infer([page_blocks(p) for p in sorted(set(group.html))]))]})
 
-    return (pages.join(chosen, ["host", "page_id"]).groupBy("host")
-            .applyInPandas(learn, "host string, wrapper string"))
+    @F.arrow_udf("struct<template:bigint,copy:bigint,keys:array<bigint>,chars:array<bigint>>")
+    def shown(htmls: pa.Array) -> pa.Array:
+        rows = []
+        for page in htmls:
+            template, _, found = read_page(page_blocks(page.as_py()))
+            keys = sorted(found)
+            rows.append((template, key_of(*map(str, keys)), keys, [found[k] for k in keys]))
+        templates, copies, keys, chars = zip(*rows) if rows else ((), (), (), ())
+        longs = pa.list_(pa.int64())
+        return pa.StructArray.from_arrays(
+            [pa.array(templates, pa.int64()), pa.array(copies, pa.int64()), pa.array(keys, longs), pa.array(chars, longs)],
+            names=["template", "copy", "keys", "chars"])
+
+    different = (pages.where("html is not null").select("host", shown.asNondeterministic()("html").alias("s"))
+                 .groupBy("host", "s.template", "s.copy").agg(F.first(F.arrays_zip("s.keys", "s.chars")).alias("shown")))
+    counts = work.store(
+        different.select("host", F.explode(F.array("template", F.lit(0).cast("long"))).alias("template"), "shown")
+        .select("host", "template", F.inline("shown").alias("key", "chars"))
+        .groupBy("host", "template", "key").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
+        .where(F.col("n") >= MIN_PAGES), "counts")
+    whole = counts.where("key = 0").select("host", "template", F.col("n").alias("pages"), F.col("chars").alias("all_chars"))
+    told = 2 * F.sum(F.col("chars") / F.col("n")) * F.first("pages") < F.first("all_chars")
+    return (counts.where("key != 0").join(whole, ["host", "template"]).where("2 * n > pages").groupBy("host", "template")
+            .agg(F.when(told, F.collect_list("key"))
+                 .otherwise(F.collect_list(F.when(F.col("chars") == 0, F.col("key")))).alias("furniture")))
 
 
 def extract_main_text(pages: DataFrame, work: Workspace) -> DataFrame:
-    """Add ``text`` to pages with page_id, url and html; null pages are empty.
+    """Add ``text`` to pages with url and html; null pages are empty.
 
-    Pages without a readable host share one wrapper.  A column ``text`` is replaced.
+    Pages without a readable host count as one host.  A column ``text`` is replaced.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^\w[\w+.-]*://([^/?#:]+)", 1), F.lit("")))
     pages = pages.drop("text").withColumn("__host", host)
-    wrappers = work.store(host_wrappers(pages.select(F.col("__host").alias("host"), "page_id", "html"), work), "wrappers")
-
-    @F.arrow_udf("string")
-    def text(htmls: pa.Array, found: pa.Array) -> pa.Array:
-        known: dict[str | None, dict | None] = {None: None}
-        out = []
-        for page, wrapper in zip(htmls, found.to_pylist()):
-            if wrapper not in known:
-                known[wrapper] = json.loads(wrapper)
-            out.append(main_text(page.as_py(), known[wrapper]))
-        return pa.array(out, pa.string())
-
-    return (pages.join(wrappers.withColumnsRenamed({"host": "__host", "wrapper": "__wrapper"}), "__host", "left")
-            .withColumn("text", text.asNondeterministic()("html", "__wrapper")).drop("__host", "__wrapper"))
+    wrappers = work.store(host_wrappers(pages.select(F.col("__host").alias("host"), "html"), work), "wrappers")
+
+    @F.arrow_udf("struct<template:bigint,lines:array<struct<text:string,key:bigint,links:bigint>>>")
+    def read(htmls: pa.Array) -> pa.Array:
+        templates, texts, keys, links, ends = [], [], [], [], [0]
+        for page in htmls:
+            template, lines, _ = read_page(page_blocks(page.as_py()))
+            templates.append(template)
+            for text, key, link in lines:
+                texts.append(text)
+                keys.append(key)
+                links.append(link)
+            ends.append(len(texts))
+        lines = pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(keys, pa.int64()), pa.array(links, pa.int64())],
+                                           names=["text", "key", "links"])
+        return pa.StructArray.from_arrays([pa.array(templates, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), lines)],
+                                          names=["template", "lines"])
+
+    own = wrappers.where("template != 0").withColumnsRenamed({"host": "__host", "template": "__template", "furniture": "__own"})
+    shared = wrappers.where("template = 0").select(F.col("host").alias("__host"), F.col("furniture").alias("__shared"))
+    none = F.array().cast("array<bigint>")
+    furniture = F.concat(F.coalesce("__own", none), F.coalesce("__shared", none))
+    kept = F.filter("__page.lines", lambda x: ~F.array_contains(F.col("__furniture"), x["key"])
+                    & ~F.array_contains(F.col("__furniture"), x["links"]))
+    return (pages.withColumn("__page", read.asNondeterministic()("html")).withColumn("__template", F.col("__page.template"))
+            .join(own, ["__host", "__template"], "left").join(shared, "__host", "left")
+            .withColumn("__furniture", furniture).withColumn("text", F.array_join(F.transform(kept, lambda x: x["text"]), "\n"))
+            .drop("__host", "__template", "__page", "__own", "__shared", "__furniture"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -239,6 +239,19 @@ def test_containers_keep_the_text_they_hold(around, inner):
     assert html_wrappers.main_text(page) == ("The text. " * 9).strip()
 
 
+def test_every_template_of_a_host_is_learnt_from_all_its_pages(spark):
+    rng = random.Random(10)
+    rows = []
+    for i in range(90):
+        text, kind = sentence(rng, 30), i % 5
+        rows.append((i, "http://h/", f"<div class=t{kind}><p>Notice {kind}</p></div><div class=b{kind}><p>{text}</p></div>", text))
+    copy = "<div><p>One text.</p><p>Copied often.</p></div>"
+    rows += [(i, "http://copies/", copy, "One text.\nCopied often.") for i in range(90, 99)] + [(99, None, None, "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, wanted string")
+    got = html_wrappers.extract_main_text(pages, Workspace(spark, "test")).collect()
+    assert len(got) == 100 and all(r.text == r.wanted for r in got)
+
+
 @pytest.mark.parametrize("rows", [ODD, []], ids=["odd", "empty"])
 def test_all_stages_take_odd_and_empty_tables(spark, rows):
     pipeline = pytest.importorskip("corpus_pipeline")
