@@ -1,9 +1,9 @@
 """Scoring texts with a log-frequency Bloom filter of n-gram counts.
 
-An n-gram that occurs c times is entered floor(log2 c) times, each time with its level; probing
-level after level until one is missing gives its count to a factor of two.  The filter takes a
-few bits per entry and no n-gram text, so every worker can hold it.  Bigram counts are smoothed
-with the counts of their last word.
+An n-gram that occurs c times is entered 1 + floor(log2 c) times, each time with its level;
+probing level after level until one is missing gives its count to a factor of two.  The filter
+takes a few bits per entry and no n-gram text.  It grows with the entries, in parts that workers
+read one after the other.  Bigram counts are smoothed with the counts of their last word.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +24,10 @@ from sitegap.llm.text import Workspace, lower_words, share_of_ids, table
 
 #: The end of a text counts as a word; white space can't be one.
 END = b"\n"
-#: Bits and probes for each entry: about 1 in 80 missing n-grams seems to be there.
+#: Bits and probes for each entry: about 1 in 80 missing n-grams seems to be there.  Shards of a part.
 ENTRY_BITS, PROBES, SHARDS = 10, 4, 64
-#: The filter's size bound.  If the entries need more, the lowest levels are left out.
-MAX_FILTER_BYTES = 64 << 20
+#: Size of the filter's parts.  A worker holds one at a time.
+PART_BYTES = 64 << 20
 #: Words whose exact counts all workers hold; the counts of all others are joined.
 FREQUENT_WORDS = 200_000
 #: Share of a bigram's own frequency in its smoothed probability; the rest is the last word's.
@@ -92,10 +93,10 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 class CountFilter:
-    """A Bloom filter over (n-gram, level).  An n-gram's bits all lie in one shard."""
+    """A Bloom filter over (n-gram, level).  An n-gram's bits all lie in one shard, shards in parts."""
 
-    def __init__(self, bits: np.ndarray, skipped: int):
-        self.bits, self.skipped = bits, skipped  # (shards, bytes); levels that were left out
+    def __init__(self, parts: list[Broadcast], shard_bytes: int):
+        self.parts, self.shard_bytes = parts, shard_bytes  # each part: (SHARDS, shard_bytes)
 
     @staticmethod
     def places(keys: np.ndarray, level: int, probe: int, shard_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,46 +105,64 @@ class CountFilter:
         return (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """floor(log2 count) of each n-gram; 0 for those that are missing."""
-        found, left, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), self.skipped
-        while len(left):
-            level += 1
-            for probe in range(PROBES):
-                own = keys[left]
-                at, bit = self.places(own, level, probe, self.bits.shape[1])
-                left = left[(self.bits[(own >> np.uint64(58)).astype(np.int64), at] & bit) != 0]
-            found[left] = level
+        """floor(log2 count) of each n-gram; -1 for those that are missing."""
+        found, shards = np.full(len(keys), -1), shard_of(keys, len(self.parts) * SHARDS)
+        for i, part in enumerate(self.parts):
+            left, level = np.flatnonzero(shards // SHARDS == i) if len(self.parts) > 1 else np.arange(len(keys)), 0
+            bits = self._bits(part) if len(left) else None
+            while len(left):
+                level += 1
+                for probe in range(PROBES):
+                    at, bit = self.places(keys[left], level, probe, self.shard_bytes)
+                    left = left[(bits[shards[left] % SHARDS, at] & bit) != 0]
+                found[left] = level - 1
         return found
 
+    def _bits(self, part: Broadcast) -> np.ndarray:
+        """A part's bits.  ``value`` would keep every part in memory, so only a single one is read by it."""
+        path = getattr(part, "_path", None)
+        return part.value if len(self.parts) == 1 or path is None else part.load_from_path(path)
 
-def build_filter(grams: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> CountFilter:
-    """The filter for rows of ``gram`` (a key) and ``n``; its shards are filled by separate tasks."""
-    level = F.floor(F.log2("n") + 1e-9).cast("int")
-    by_level = {r["level"]: r["count"] for r in grams.groupBy(level.alias("level")).count().collect()}
-    entries = lambda skipped: sum(n * max(0, k - skipped) for k, n in by_level.items())
-    skipped = next(s for s in range(65) if entries(s) * ENTRY_BITS <= max_bytes * 8)
-    shard_bytes = max(64, math.ceil(entries(skipped) * ENTRY_BITS / 8 / SHARDS))
+
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+
+
+def build_filter(grams: DataFrame, part_bytes: int = PART_BYTES) -> CountFilter:
+    """The filter for rows of ``gram`` (a key) and ``n``.
+
+    Its shards are filled and stored by separate tasks; the driver passes on one part at a time.
+    """
+    level = (F.floor(F.log2("n") + 1e-9) + 1).cast("int")
+    entries = grams.agg(F.coalesce(F.sum(level), F.lit(0))).first()[0]
+    parts = max(1, math.ceil(entries * ENTRY_BITS / 8 / part_bytes))
+    shards = parts * SHARDS
+    shard_bytes = max(64, math.ceil(entries * ENTRY_BITS / 8 / shards))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards: dict[int, np.ndarray] = {}
+        filled: dict[int, np.ndarray] = {}
         for batch in batches:
             keys, levels = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            for shard in np.unique(keys >> np.uint64(58)):
-                bits, mine = shards.setdefault(int(shard), np.zeros(shard_bytes, np.uint8)), keys >> np.uint64(58) == shard
-                for k in range(skipped + 1, int(levels[mine].max()) + 1):
+            own = shard_of(keys, shards)
+            for shard in np.unique(own):
+                bits, mine = filled.setdefault(int(shard), np.zeros(shard_bytes, np.uint8)), own == shard
+                for k in range(1, int(levels[mine].max()) + 1):
                     for probe in range(PROBES):
                         at, bit = CountFilter.places(keys[mine & (levels >= k)], k, probe, shard_bytes)
                         np.bitwise_or.at(bits, at, bit)
-        yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int64()), pa.array([b.tobytes() for b in shards.values()], pa.binary())],
+        yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), pa.array([b.tobytes() for b in filled.values()], pa.binary())],
                                          ["shard", "bits"])
 
-    shard = F.shiftrightunsigned("gram", 58)
-    parts = (grams.select("gram", level.alias("level")).where(F.col("level") > skipped)
-             .repartition(SHARDS, shard).mapInArrow(fill, "shard long, bits binary"))
-    bits = np.zeros((SHARDS, shard_bytes), np.uint8)
-    for row in parts.toLocalIterator():
-        bits[row["shard"]] |= np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(bits, skipped)
+    shard = F.shiftrightunsigned(F.shiftrightunsigned("gram", 32) * shards, 32)
+    stored = Workspace(grams.sparkSession, "count-filter").store(
+        grams.select("gram", level.alias("level")).repartition(shards, shard).mapInArrow(fill, "shard long, bits binary"), "shards")
+    sent = []
+    for first in range(0, shards, SHARDS):
+        bits = np.zeros((SHARDS, shard_bytes), np.uint8)
+        for row in stored.where(F.col("shard").between(first, first + SHARDS - 1)).toLocalIterator():
+            bits[row["shard"] - first] |= np.frombuffer(row["bits"], np.uint8)
+        sent.append(grams.sparkSession.sparkContext.broadcast(bits))
+    return CountFilter(sent, shard_bytes)
 
 
 def _frequent(counts: DataFrame, most: int) -> dict[bytes, int]:
@@ -162,28 +181,28 @@ SCORES = ("struct<n_tokens:bigint,score:double,known:bigint,logs:double,"
           "rare:array<struct<word:binary,times:bigint>>>")
 
 
-def _scores(model, total: int, distinct: int):
+def _scores(filter_: CountFilter, frequent: Broadcast, total: int, distinct: int):
     """Scores a text; words whose exact count the workers don't hold are handed back as ``rare``."""
 
-    def log_probabilities(filter_: CountFilter, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def log_probabilities(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """log10 P(word | word before) for words of whole texts, which begin at ``starts``."""
         unique, place = np.unique(words, return_inverse=True)
-        level = filter_.levels(unique)[place]
-        own = np.where(level > 0, 2.0**level / math.log(2), 0)  # the mean count at this level
-        before = np.r_[0, level[:-1]]
-        before[starts] = filter_.levels(np.array([xxhash.xxh64_intdigest(END, SEED)], np.uint64))
         keys = _mix(np.r_[np.uint64(0), words[:-1]] * _A + words)
         keys[starts] = [bigram_keys(words[i:i + 1])[0] for i in starts]
-        pair = filter_.levels(keys)
+        found = filter_.levels(np.r_[unique, keys])  # at once, as each call reads all parts
+        level, pair = found[:len(unique)][place], found[len(unique):]
+        # The mean count at a level; those of level 0 occur once.
+        own = np.where(level > 0, 2.0**level / math.log(2), level + 1)
+        before = np.r_[0, level[:-1]]
+        before[starts] = level[-1]  # a text begins after an end, and the last word is one
         # A count lies between 2^level and 2^(level + 1) - 1: the low end above the line and the
         # high end below it keep the sum over all words under 1.
-        together = np.minimum(np.where(pair > 0, 2.0**pair, 0), 2.0**before) / (2.0**(before + 1) - 1)
+        together = np.where((pair >= 0) & (before >= 0), np.minimum(2.0**pair, 2.0**before) / np.maximum(2.0**(before + 1) - 1, 1), 0)
         return np.log10(BIGRAM_SHARE * together + (1 - BIGRAM_SHARE) * (own + 1) / (total + distinct + 1))
 
     @F.arrow_udf(SCORES)
     def score(texts: pa.Array) -> pa.Array:
-        bits, skipped, logs = model.value
-        filter_ = CountFilter(bits, skipped)
+        logs = frequent.value
         hashes, held, starts, size = WordHashes(), [], [], 0
         lengths, known, sums, scores, words, times, offsets = [], [], [], [], [], [], [0]
         for i, text in enumerate(texts):
@@ -200,7 +219,7 @@ def _scores(model, total: int, distinct: int):
             starts.append(size)
             size += len(tokens)
             if size >= CHUNK_TOKENS or i == len(texts) - 1:
-                found = log_probabilities(filter_, np.concatenate(held), np.array(starts))
+                found = log_probabilities(np.concatenate(held), np.array(starts))
                 scores.extend(np.add.reduceat(found, starts))
                 held, starts, size = [], [], 0
         rare = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(
@@ -222,16 +241,15 @@ def score_texts(docs: DataFrame, training: DataFrame, work: Workspace) -> DataFr
     counts = work.store(training.select("text").mapInArrow(_count_words, "word binary, n long")
                         .groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    repeated = work.store(
+    grams = work.store(
         training.select("text").mapInArrow(_count_bigrams, "gram long, n long")
         .groupBy("gram").agg(F.sum("n").alias("n"))
-        .unionAll(counts.select(F.xxhash64("word").alias("gram"), "n")).where("n > 1"), "repeated")
+        .unionAll(counts.select(F.xxhash64("word").alias("gram"), "n")), "grams")
     logs = {word: math.log10(n + 1) for word, n in _frequent(counts, FREQUENT_WORDS).items()}
-    built = build_filter(repeated)
-    model = docs.sparkSession.sparkContext.broadcast((built.bits, built.skipped, logs))
+    frequent = docs.sparkSession.sparkContext.broadcast(logs)
     scored = work.store(
         docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
-        .withColumn("__s", _scores(model, total, distinct)(F.col("text"))).drop("text")
+        .withColumn("__s", _scores(build_filter(grams), frequent, total, distinct)(F.col("text"))).drop("text")
         .withColumn("__row", F.monotonically_increasing_id()), "scored")
     rare = (scored.select("__row", F.explode("__s.rare").alias("r")).select("__row", "r.*").join(counts, "word")
             .groupBy("__row").agg(F.sum("times").alias("__known"),

@@ -212,6 +212,14 @@ def test_count_levels_survive_the_filter(spark):
     assert (found >= wanted).all() and (found > wanted).mean() < 0.05
 
 
+def test_filter_holds_all_counts_in_several_parts(spark):
+    keys = np.random.default_rng(11).integers(-2**63, 2**63 - 1, 6000)
+    built = language_model.build_filter(spark.createDataFrame([(int(g), 1 + i % 3) for i, g in enumerate(keys[:3000])], "gram long, n long"), 4000)
+    found = built.levels(keys.view(np.uint64))
+    assert len(built.parts) == 2 and (found[:3000] >= np.array([0, 1, 1] * 1000)).all() and (found[3000:] == -1).mean() > 0.95
+    assert (found[:3000] == np.array([0, 1, 1] * 1000)).mean() > 0.95
+
+
 def test_page_text_without_furniture():
     page = ('<html><head><title>t</title></head><body><header>Site</header><div class="menu"><a>x</a></div><ul><li><a>One</a><li><a>Two</a></ul>'
             '<div id=content><h1>Head &amp; more</h1><p>First <i>part</i>\n on<p>Second<script>"</p>"</script></div>'
