@@ -225,8 +225,14 @@ def language(text: Column, tagger: ByteTagger | None) -> Column:
 
 
 def known_languages(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
-    """Keep texts in a recognisable language, and note it where ``lang`` is missing."""
-    found = docs.withColumn("__lang", language(F.col("text"), train(docs)))
+    """Keep texts in a recognisable language, and note it where ``lang`` is missing.
+
+    If no text has a language to learn from, all texts with a letter stay.
+    """
+    tagger = train(docs)
+    if tagger is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("__lang", language(F.col("text"), tagger))
     return (found.where((F.col("__lang.lang_pred") != UNKNOWN) & (F.col("__lang.score") >= min_score))
             .withColumn("lang", F.coalesce("lang", "__lang.lang_pred")).drop("__lang"))
 

@@ -136,6 +136,11 @@ def test_gradients_and_held_out_language():
     assert trained.languages([None, "", "12 %"]) == [("und", 0.0)] * 3
 
 
+def test_unlabelled_texts_stay(spark):
+    docs = spark.createDataFrame([(1, "Some text", None), (2, "é", None), (3, "12 %", None), (4, None, "en")], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in language.known_languages(docs).collect()) == [1, 2]
+
+
 def test_segments_equal_brute_force():
     def best(gains, a, b):
         top = max(((sum(gains[i:j]), i - j, i, j) for i in range(a, b) for j in range(i + 1, b + 1)), default=(0,))
