@@ -22,6 +22,8 @@ MAX_REPEAT_PERCENT = 50
 MAX_LOST_SHARE = 0.4
 #: Boilerplate and missing punctuation count in lines of at most so many words.
 SHORT_LINE = 20
+#: Text that is broken into lines has lines of at least so many characters.
+MIN_WIDTH = 40
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -39,8 +41,28 @@ REPORT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
           "base_failed boolean, kept boolean, n_lost_lines long, n_lost_words long, lost_share double")
 
 
-def line_fault(line: str, tokens: list[bytes]) -> str | None:
-    """The rule that a line with words breaks: navigation, punctuation or boilerplate."""
+def joined_lines(lines: list[str]) -> list[tuple[int, int]]:
+    """Start and end of each run of lines that are one broken paragraph; other lines stand alone.
+
+    A line is full if the next line's first word would have made it longer than its neighbours.
+    Full lines run on if one of the lines after them starts without a capital, unlike in lists.
+    """
+    runs, start, small = [], 0, False
+    for i, line in enumerate(lines):
+        after = lines[i + 1].split(None, 1) if i + 1 < len(lines) else None
+        if after and len(line) >= MIN_WIDTH and len(line) + 1 + len(after[0]) > max(map(len, lines[max(start, i - 1):i + 2])):
+            small |= not after[0][0].isupper()
+            continue
+        runs += [(start, i + 1)] if small else [(k, k + 1) for k in range(start, i + 1)]
+        start, small = i + 1, False
+    return runs
+
+
+def line_fault(line: str, tokens: list[bytes], paragraph: tuple[int, str] | None = None) -> str | None:
+    """The rule that a line with words breaks: navigation, punctuation or boilerplate.
+
+    ``paragraph`` has the number of words and the last line of the paragraph that the line is part of.
+    """
     n = len(tokens)
     if sum(t in SEPARATORS for t in tokens) * 5 >= n and n >= 3:
         return "navigation"
@@ -49,10 +71,11 @@ def line_fault(line: str, tokens: list[bytes]) -> str | None:
     shouted = raw.count(b"! ") + raw.count(b"? ")
     if noisy * 2 > n or (n >= 4 and shouted * 2 > n):
         return "punctuation"
+    n, last = paragraph or (n, line)
     if n <= SHORT_LINE:
         if BOILERPLATE.search(line):
             return "boilerplate"
-        if not line.rstrip(CLOSERS).endswith(ENDS):
+        if not last.rstrip(CLOSERS).endswith(ENDS):
             return "punctuation"
     return None
 
@@ -74,15 +97,18 @@ def judge(text: str) -> tuple[dict, str]:
     """The report of one text, and the text without its failing lines."""
     raw, tokens = text.encode(), words(text)
     seen, kept, dup, lost_lines, lost = set(), [], 0, 0, 0
-    for line in text.split("\n"):
-        own = words(line)
-        if own:
-            dup += line in seen
-            seen.add(line)
-            if line_fault(line, own):
-                lost_lines, lost = lost_lines + 1, lost + len(own)
-                continue
-        kept.append(line)
+    lines = text.split("\n")
+    for start, end in joined_lines(lines):
+        split = [words(line) for line in lines[start:end]]
+        paragraph = sum(map(len, split)), lines[end - 1]
+        for line, own in zip(lines[start:end], split):
+            if own:
+                dup += line in seen
+                seen.add(line)
+                if line_fault(line, own, paragraph):
+                    lost_lines, lost = lost_lines + 1, lost + len(own)
+                    continue
+            kept.append(line)
     n, repeated = len(tokens), repeated_words(tokens)
     base_failed = n < MIN_WORDS or 100 * repeated > MAX_REPEAT_PERCENT * n
     share = lost / n if n else 0.0

@@ -1,6 +1,7 @@
 """The text operators on small made-up rows, against brute force or an exact round trip."""
 
 import random
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -34,6 +35,18 @@ def test_quality_counts_and_verdicts():
     assert quality.repeated_words([w.encode() for w in words]) == len(inside) == 6
 
 
+def test_broken_lines_are_judged_as_paragraphs():
+    rng = random.Random(12)
+    paragraphs = [" ".join(sentence(rng, 15).capitalize() for _ in range(6)) for _ in range(5)]
+    for width in (60, 72, 100):
+        for gap in ("\n", "\n\n"):
+            text = gap.join(textwrap.fill(p, width) for p in paragraphs)
+            report, clean = quality.judge(text)
+            assert report["kept"] and clean == text
+    titles = "\n".join(sentence(rng, 9)[:-1].capitalize() for _ in range(6))
+    assert quality.judge(f"{text}\n\n{titles}")[0]["n_lost_lines"] == 6
+
+
 def test_sources_meet_their_targets(spark):
     rng = random.Random(2)
     rows = [(i, s, rng.randint(1, 400)) for i, s in enumerate(["a"] * 900 + ["b"] * 200 + ["c"] * 60 + [None] * 40)]
