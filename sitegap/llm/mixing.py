@@ -3,13 +3,15 @@
 Every source gets a word budget.  A source whose budget exceeds its size first gives whole
 copies of all its documents; the rest of the budget is a sample without replacement.  For it,
 each document has random odds u / (1 - u), divided by its inclusion odds, and the documents
-with the smallest quotients are taken while they fit the budget, then the one document that
-fits the remainder best.  Longer documents have somewhat higher inclusion odds, so that the
+with the smallest quotients are taken; one that doesn't fit the rest of the budget is skipped.
+At the end, one more document may fill the remainder best.  Longer documents have somewhat higher inclusion odds, so that the
 budget buys coherent text before fragments.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,8 +75,8 @@ def sample_to_targets(docs: DataFrame, work: Workspace, size: str = "size", seed
 
     The order depends only on doc_id, source, size and ``seed``, so reruns agree and repeated
     rows are taken together.  Documents without words take part in whole copies only.  Columns
-    of these three names are replaced.  The cut in a source is found by summing sizes over
-    slices of the ranks, then over slices of the slice that holds the cut: no task ever gathers
+    of these three names are replaced.  The place where a budget runs out is found by
+    summing sizes over slices of the ranks, then over slices of that slice: no task ever gathers
     the documents of a source.
     """
     docs = docs.drop("source_size", "target", "copies")
@@ -82,46 +84,67 @@ def sample_to_targets(docs: DataFrame, work: Workspace, size: str = "size", seed
     goal = work.store(source_targets(sizes, **targets), "targets")
     ranked = work.store(_with_ranks(sizes, goal, "size", seed).select(
         "source", "size", F.col("__rank").alias("rank")), "ranks")
-    # The cut of a source: ranks below `low` are taken, which leaves `left` words to fill.
-    cuts = goal.select("source", F.lit(0.0).alias("low"), F.lit(1.0).alias("width"), (
-        F.col("target") - _whole_copies(F.col("target"), F.col("source_size")) * F.col("source_size")).alias("left"))
-    for step in range(LEVELS):
-        cuts = work.store(_narrow(ranked, cuts), f"cuts{step}")
-    cuts = cuts.select(F.col("source").alias("__s"), F.col("low").alias("__low"), "left")
-    # The document at the cut may be far too long for what is left, so the best fit takes its place.
+    # Documents that fit are taken up to the first that does not; from there on a new round goes
+    # through those that fit what is left.  A round takes ranks from `first` to `low` up to size `fits`.
+    left = F.col("target") - _whole_copies(F.col("target"), F.col("source_size")) * F.col("source_size")
+    cuts = goal.select("source", F.lit(0.0).alias("first"), left.alias("fits"))
+    rounds: list[DataFrame] = []
+    while True:
+        cuts = cuts.select("source", "first", "fits", F.col("first").alias("low"), F.lit(1.0).alias("width"), F.col("fits").alias("left"))
+        for step in range(LEVELS):
+            cuts = work.store(_narrow(ranked, cuts), f"cuts{len(rounds)}_{step}")
+        if cuts.isEmpty():
+            break
+        rounds.append(cuts)
+        cuts = cuts.select("source", (F.col("low") + F.col("width")).alias("first"), F.col("left").alias("fits"))
+    if not rounds:
+        rounds.append(cuts)
+    taken_in = work.store(reduce(DataFrame.unionAll, rounds).groupBy(F.col("source").alias("__s")).agg(
+        F.collect_list(F.struct("first", "low", "fits")).alias("__rounds"), F.min("left").alias("left")), "rounds")
+
+    def taken(rank: Column, words: Column) -> Column:
+        return F.coalesce(F.exists("__rounds", lambda r: (rank >= r["first"]) & (rank < r["low"]) & (words <= r["fits"])), F.lit(False))
+
+    # What is left is less than any other document, but one may come closer to it than none.
     gap = F.abs(F.col("size") - F.col("left"))
-    fits = (ranked.join(cuts, F.col("source").eqNullSafe(F.col("__s")))
-            .where((F.col("rank") >= F.col("__low")) & (gap < F.col("left")))
+    fits = (ranked.join(taken_in, F.col("source").eqNullSafe(F.col("__s")))
+            .where(~taken(F.col("rank"), F.col("size")) & (gap < F.col("left")))
             .groupBy(F.col("__s").alias("__f")).agg(F.min_by("rank", F.struct(gap, "rank")).alias("__fit")))
-    cuts = work.store(cuts.join(fits, F.col("__s").eqNullSafe(F.col("__f")), "left")
-                      .select("__s", "__low", "__fit"), "cuts")
-    taken = F.coalesce(F.col("__rank") < F.col("__low"), F.lit(False)) | F.coalesce(
-        F.col("__rank") == F.col("__fit"), F.lit(False))
-    return (_with_ranks(docs, goal, size, seed).join(cuts, F.col("source").eqNullSafe(F.col("__s")), "left")
-            .withColumn("copies", (F.col("__whole") + taken.cast("int")).cast("int"))
+    chosen = work.store(taken_in.join(fits, F.col("__s").eqNullSafe(F.col("__f")), "left").select("__s", "__rounds", "__fit"), "cuts")
+    extra = taken(F.col("__rank"), F.col(size)) | F.coalesce(F.col("__rank") == F.col("__fit"), F.lit(False))
+    return (_with_ranks(docs, goal, size, seed).join(chosen, F.col("source").eqNullSafe(F.col("__s")), "left")
+            .withColumn("copies", (F.col("__whole") + extra.cast("int")).cast("int"))
             .withColumnsRenamed({"__source_size": "source_size", "__target": "target"})
-            .drop("__s", "__low", "__fit", "__whole", "__rank"))
+            .drop("__s", "__rounds", "__fit", "__whole", "__rank"))
 
 
 def _narrow(ranked: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Find, in each source's current range of ranks, the slice in which its budget runs out."""
-    at = cuts.select(F.col("source").alias("__s"), "low", "width", "left")
+    """Find, in each source's current range of ranks, the slice in which its budget runs out.
+
+    Only documents of at most ``fits`` words count.  A source without any in its first range is
+    done and left out; one whose documents all fit ends after its range.
+    """
+    at = cuts.withColumnRenamed("source", "__s")
+    keys = ["source", "first", "fits", "low", "width", "left"]
     slices = (ranked.join(at, F.col("source").eqNullSafe(F.col("__s")))
-              .where((F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("low") + F.col("width")))
+              .where((F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("low") + F.col("width")) & (F.col("size") <= F.col("fits")))
               .withColumn("slice", F.floor((F.col("rank") - F.col("low")) / F.col("width") * SLICES))
-              .groupBy("source", "low", "width", "left", "slice").agg(F.sum("size").alias("slice_words")))
+              .groupBy(*keys, "slice").agg(F.sum("size").alias("slice_words")))
     before = Window.partitionBy("source").orderBy("slice")
-    return (slices.withColumn("through", F.sum("slice_words").over(before))
-            .withColumn("short", F.col("through") <= F.col("left"))
-            .groupBy("source", "low", "width", "left")
-            .agg(F.min_by(F.struct("slice", "slice_words", "through"), F.struct("short", "slice")).alias("cut"),
-                 F.min("short").alias("all_taken"), F.max("through").alias("all_words"))
-            .select("source",
-                    F.when(F.col("all_taken"), F.col("low") + F.col("width"))
-                    .otherwise(F.col("low") + F.col("cut.slice") * F.col("width") / SLICES).alias("low"),
-                    (F.col("width") / SLICES).alias("width"),
-                    (F.col("left") - F.when(F.col("all_taken"), F.col("all_words"))
-                     .otherwise(F.col("cut.through") - F.col("cut.slice_words"))).alias("left")))
+    cut = (slices.withColumn("through", F.sum("slice_words").over(before))
+           .withColumn("short", F.col("through") <= F.col("left"))
+           .groupBy(*keys)
+           .agg(F.min_by(F.struct("slice", "slice_words", "through"), F.struct("short", "slice")).alias("cut"),
+                F.min("short").alias("all_taken"), F.max("through").alias("all_words")))
+    # A range of width 0 stands for a source whose documents have all been gone through.
+    narrowed = cut.select(
+        "source", "first", "fits",
+        F.when(F.col("all_taken"), F.col("low") + F.col("width"))
+        .otherwise(F.col("low") + F.col("cut.slice") * F.col("width") / SLICES).alias("low"),
+        F.when(F.col("all_taken"), F.lit(0.0)).otherwise(F.col("width") / SLICES).alias("width"),
+        (F.col("left") - F.when(F.col("all_taken"), F.col("all_words"))
+         .otherwise(F.col("cut.through") - F.col("cut.slice_words"))).alias("left"))
+    return narrowed.unionAll(cuts.where("width = 0").select(narrowed.columns))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,19 @@ def test_sources_meet_their_targets(spark):
     assert sorted(map(str, got)) == sorted(map(str, again))
 
 
+def test_long_documents_do_not_end_a_sample(spark):
+    rng, names = random.Random(13), "abcdefghijkl"
+    rows = [(i, s, rng.randint(200, 800) if i else 100_000) for i in range(300) for s in names]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    got = mixing.sample_to_targets(docs, Workspace(spark, "test"), weights=(1, 2)).collect()
+    taken, target = Counter(), {}
+    for r in got:
+        taken[r.source] += r["size"] * r.copies
+        target[r.source] = r.target
+    # These sources give one whole copy, and the long document doesn't fit the rest.
+    assert all(taken[s] == pytest.approx(target[s], abs=400) for s in names[1::2])
+
+
 @pytest.mark.parametrize("crowd", [4096, 8])
 def test_fingerprint_groups_equal_brute_force(spark, crowd):
     rng = random.Random(3)
