@@ -109,6 +109,10 @@ def fractional_patterns(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             patterns[:, at] = take[room]
             room, at = filled[room - patterns[:, at]], at + 1
         patterns = patterns[np.unique(label[patterns].sum(1), return_index=True)[1]]
+        copies = (patterns[:, :at, None] == patterns[:, None, :at]).sum(2)
+        patterns = patterns[((copies <= counts[patterns[:, :at]]) | (patterns[:, :at] == 0)).all(1)]
+        if not len(patterns):
+            break
         used = np.bincount(patterns.ravel(), minlength=capacity + 1)
         share = np.minimum(STEP, 1 - covered) * counts / np.maximum(used, 1)
         amount = np.where(patterns > 0, share[patterns], np.inf).min(1)
