@@ -21,7 +21,7 @@ from sitegap.llm.text import Workspace
 
 #: About so many distinct conversations, and so many turns, are in a shard.
 SHARD_PATHS, SHARD_TURNS = 50_000, 500_000
-#: Slots of the double array that are tried at once for a node with several children.
+#: Slots of the double array that are looked at together for a node with several children, at most.
 TRIED = 1 << 16
 
 
@@ -60,10 +60,11 @@ class DoubleArrayTrie:
 
     def _free(self, start: int, n: int) -> np.ndarray:
         """The next ``n`` free slots from ``start`` on."""
-        self._reserve(start + n)
         free = np.flatnonzero(self.check[start:start + 4 * n] < 0)[:n]
         if len(free) < n:
-            self._reserve(len(self.check) + n)
+            free = np.flatnonzero(self.check[start:] < 0)[:n]
+        if len(free) < n:
+            self._reserve(max(start, len(self.check)) + n)
             free = np.flatnonzero(self.check[start:] < 0)[:n]
         return free + start
 
@@ -72,10 +73,10 @@ class DoubleArrayTrie:
         bounds = np.r_[np.flatnonzero(np.r_[True, parents[1:] != parents[:-1]]), len(parents)]
         alone = np.diff(bounds) == 1
         for start, end in zip(bounds[:-1][~alone], bounds[1:][~alone]):
-            family, lowest, tried = turns[start:end], turns[start:end].min(), self._first_free
+            family, lowest, tried, tries = turns[start:end], turns[start:end].min(), self._first_free, 4
             while True:
-                first = self._free(tried, max(1, TRIED // len(family)))
-                tried = int(first[-1]) + 1
+                first = self._free(tried, max(1, min(tries, TRIED // len(family))))
+                tried, tries = int(first[-1]) + 1, tries * 4
                 self._reserve(tried + self.alphabet)
                 fits = (self.check[first[:, None] - lowest + family] < 0).all(1)
                 if fits.any():
@@ -150,8 +151,11 @@ def _shard_nodes(rows: pa.Table) -> pa.RecordBatch:
     lengths = path.value_lengths().to_numpy().astype(np.int64)
     starts, turns, sizes = np.cumsum(lengths) - lengths, path.flatten().to_numpy(), sizes.flatten().to_numpy()
     n, ids = rows["n"].to_numpy(), rows["conv_id"].to_numpy()
-    _, first, codes = np.unique(turns, return_index=True, return_inverse=True)
-    codes = np.argsort(np.argsort(first))[codes]  # dense ids in order of appearance keep siblings close
+    # Dense ids, in the order in which turns appear level by level, keep siblings close together.
+    by_level = np.argsort(np.arange(len(turns)) - np.repeat(starts, lengths), kind="stable")
+    _, first, same = np.unique(turns[by_level], return_index=True, return_inverse=True)
+    codes = np.empty(len(turns), np.int64)
+    codes[by_level] = np.argsort(np.argsort(first))[same]
     trie = DoubleArrayTrie(codes, starts, lengths)
 
     slots = len(trie.check)
