@@ -296,6 +296,12 @@ def _at_sql(values, index: str) -> str:
     return f"try_element_at({_array_sql(values)}, CAST(({index}) + 1 AS INT))"
 
 
+def cell_name(base: int, resolution: int) -> str:
+    """The id of the cell at the centre of a base cell: all its digits are 0."""
+    unused = 2 ** (3 * (MAX_RESOLUTION - resolution)) - 1
+    return f"{(1 << 59) | (resolution << 52) | (base << 45) | unused:x}"
+
+
 def h3_cell_stages(lat: str, lng: str, resolution: int, out: str, prefix: str = "__h3_") -> list[str]:
     """SQL select-list items computing the H3 cell of (lat, lng) into ``out``.
 

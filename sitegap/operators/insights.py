@@ -9,7 +9,7 @@ partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitegap.functions.columns import NON_CUISINE_LABELS, desc_nulls_last_order, digits_only_zip
@@ -143,12 +143,16 @@ BANDS = [("0-20", 0.0, 20.0), ("20-40", 20.0, 40.0), ("40-60", 40.0, 60.0), ("60
          ("80-100", 80.0, None)]
 
 
-def score_band_counts(scores: DataFrame) -> DataFrame:
-    s = F.col("void_score")
-    band = F.when(s.isNull(), "none")
+def score_band(score: Column) -> Column:
+    """The name of a score's band; ``none`` for null."""
+    band = F.when(score.isNull(), "none")
     for name, lo, hi in BANDS:
-        band = band.when((s >= lo) & (s < hi), name) if hi is not None else band.when(s >= lo, name)
-    counts = scores.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("markets"))
+        band = band.when((score >= lo) & (score < hi), name) if hi is not None else band.when(score >= lo, name)
+    return band
+
+
+def score_band_counts(scores: DataFrame) -> DataFrame:
+    counts = scores.groupBy(score_band(F.col("void_score")).alias("band")).agg(F.count(F.lit(1)).alias("markets"))
     all_bands = scores.sparkSession.createDataFrame([(b[0],) for b in BANDS], "band string")
     j = all_bands.join(counts, "band", "full_outer")
     return j.select("band", F.coalesce(F.col("markets"), F.lit(0).cast("bigint")).alias("markets"))

@@ -17,13 +17,13 @@ def assign_cells(df: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataFra
         "business_id", "cell_id")
 
 
-def indexed_rows(clean: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
-    """Clean rows with cell_id and cuisine_type.
+def indexed_rows(clean: DataFrame, resolution: int = DEFAULT_RESOLUTION, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean rows with cell_id and cuisine_type; ``keep`` names more columns to carry along.
 
     Clean rows have usable coordinates, so every row gets a cell.  No predicate is placed
     on cell_id: the optimizer would push it down through the staged H3 projections and
     inline the whole cell expression into the filter."""
-    cols = ["latitude", "longitude", "stars", "review_count", "categories", "postal_code"]
+    cols = ["latitude", "longitude", "stars", "review_count", "categories", "postal_code", *keep]
     return with_cuisine(with_h3_cell(clean.select(*cols), resolution=resolution))
 
 
@@ -52,28 +52,30 @@ def aggregate_markets(rows: DataFrame) -> DataFrame:
     return rows.groupBy("cell_id", "cuisine_type").agg(*market_aggregates(rows))
 
 
-def market_partials(rows: DataFrame) -> DataFrame:
-    """Additive running totals per (cell, cuisine, postal code); the postal code is in the
-    key so that the modal code can be found."""
-    return rows.groupBy("cell_id", "cuisine_type", "postal_code").agg(
+def market_partials(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Additive running totals per (cell, cuisine, postal code) and ``by``; the postal code is in
+    the key so that the modal code can be found."""
+    return rows.groupBy(*by, "cell_id", "cuisine_type", "postal_code").agg(
         F.count(F.lit(1)).alias("n"), F.sum("stars").alias("star_sum"), F.count("stars").alias("star_n"),
         F.sum("review_count").alias("review_sum"), F.count("review_count").alias("review_n"),
         F.sum("latitude").alias("lat_sum"), F.sum("longitude").alias("lng_sum"))
 
 
-def markets_from_partials(partials: DataFrame) -> DataFrame:
-    per_market = partials.groupBy("cell_id", "cuisine_type").agg(
+def markets_from_partials(partials: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Markets from rows of :func:`market_partials`, apart for each value of ``by``."""
+    key = [*by, "cell_id", "cuisine_type"]
+    per_market = partials.groupBy(*key).agg(
         F.sum("n").alias("competitor_count"), F.sum("star_sum").alias("star_sum"), F.sum("star_n").alias("star_n"),
         F.sum("review_sum").alias("review_sum"), F.sum("review_n").alias("review_n"),
         F.sum("lat_sum").alias("lat_sum"), F.sum("lng_sum").alias("lng_sum"))
     # Modal postal code: most rows, lowest code on a tie (nulls never win).
-    zips = partials.where(F.col("postal_code").isNotNull()).groupBy("cell_id", "cuisine_type", "postal_code").agg(
+    zips = partials.where(F.col("postal_code").isNotNull()).groupBy(*key, "postal_code").agg(
         F.sum("n").alias("n"))
-    modal = zips.groupBy("cell_id", "cuisine_type").agg(
+    modal = zips.groupBy(*key).agg(
         F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("postal_code").alias("z"))).alias("m"))
-    j = per_market.join(modal, ["cell_id", "cuisine_type"], "left")
+    j = per_market.join(modal, key, "left")
     return j.select(
-        "cell_id", "cuisine_type", "competitor_count",
+        *key, "competitor_count",
         F.round(F.col("star_sum") / F.when(F.col("star_n") > 0, F.col("star_n")), 2).alias("avg_rating"),
         F.when(F.col("review_n") > 0, F.col("review_sum")).alias("total_reviews"),
         F.col("m.z").alias("dominant_zip"),

@@ -17,21 +17,23 @@ from sitegap.sources.schemas import SCORE_COLUMNS
 DEFAULT_WEIGHTS = (0.4, 0.3, 0.3)  # supply gap, low rent, demand
 
 
-def attach_rent(markets: DataFrame, rents: DataFrame) -> DataFrame:
+def attach_rent(markets: DataFrame, rents: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Left join on the five-character key of dominant_zip; adds join_key and rent_index.
 
+    ``by`` names columns of both tables that must be equal, too, such as the month.
+
     ``rents`` has one row per zip_code (see ``rent_by_zip``), so market rows never
     multiply.  The rent side is tiny; Spark broadcasts it when its measured size is under
     the broadcast threshold and falls back to a shuffle join otherwise."""
     keyed = markets.withColumn("join_key", rent_join_key(F.col("dominant_zip")))
-    r = rents.select(F.col("zip_code").alias("join_key"), F.col("rent_index"))
-    return keyed.join(r, "join_key", "left")
+    r = rents.select(F.col("zip_code").alias("join_key"), F.col("rent_index"), *by)
+    return keyed.join(r, ["join_key", *by], "left")
 
 
-def match_stats(joined: DataFrame) -> DataFrame:
-    """One row: markets, matched markets, exact discrete median of matched rents and the
+def match_stats(joined: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row, or one for each value of ``by``: markets, matched markets, exact discrete median of matched rents and the
     bounds of every score input."""
-    return joined.agg(
+    return joined.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_markets"),
         F.count("rent_index").alias("matched_markets"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY rent_index)").alias("imputed_rent"),
@@ -47,10 +49,11 @@ def minmax(x: Column, lo: Column, hi: Column) -> Column:
             .when(hi == lo, F.lit(0.5)).otherwise((x - lo) / (hi - lo)))
 
 
-def with_factors(joined: DataFrame, impute: bool = True) -> DataFrame:
-    """Adds supply_gap, demand, the three scaled factors and the imputed rent."""
-    stats = F.broadcast(match_stats(joined))
-    j = joined.crossJoin(stats)
+def with_factors(joined: DataFrame, impute: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
+    """Adds supply_gap, demand, the three scaled factors and the imputed rent.
+
+    With ``by``, rows with equal values there are a table of their own, with its own bounds."""
+    j = joined.join(match_stats(joined, by), list(by)) if by else joined.crossJoin(F.broadcast(match_stats(joined)))
     rent = F.coalesce(F.col("rent_index"), F.col("imputed_rent")) if impute else F.col("rent_index")
     gap = F.lit(1.0) / (F.col("competitor_count") + 1)
     # Bounds of 1 / (n + 1) come from the bounds of n; the imputed rent lies inside the
@@ -74,10 +77,12 @@ def weighted_score(weights=DEFAULT_WEIGHTS) -> Column:
     return F.round(total * 100, 2)
 
 
-def score_markets(markets: DataFrame, rents: DataFrame, weights=DEFAULT_WEIGHTS) -> DataFrame:
-    """Scored markets in export column order; one row per market, scores in [0, 100]."""
-    f = with_factors(attach_rent(markets, rents))
-    return f.withColumn("void_score", weighted_score(weights)).select(*SCORE_COLUMNS)
+def score_markets(markets: DataFrame, rents: DataFrame, weights=DEFAULT_WEIGHTS, by: tuple[str, ...] = ()) -> DataFrame:
+    """Scored markets in export column order, after ``by``; one row per market, scores in [0, 100].
+
+    Markets with equal values in ``by`` are scored on their own, with the rents that have the same."""
+    f = with_factors(attach_rent(markets, rents, by), by=by)
+    return f.withColumn("void_score", weighted_score(weights)).select(*by, *SCORE_COLUMNS)
 
 
 def score_factors(markets: DataFrame, rents: DataFrame, weights=DEFAULT_WEIGHTS) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from sitegap.operators import changes as ch
+from sitegap.operators import areas, backfill, changes as ch
 from sitegap.operators import insights, layers, markets as mk, places as pl, rent as rt, scoring as sc, trends, voids
 from sitegap.plans import dashboard, deliveries
 from sitegap.plans.reports import report
@@ -156,6 +157,13 @@ def resolution_sweep(spark: SparkSession, d: str) -> DataFrame:
     return mk.resolution_sweep(spark.read.parquet(path))
 
 
+def competitor_density(spark: SparkSession, d: str) -> DataFrame:
+    """Bins each distinct place and cuisine once per resolution, and measures every occupied cell."""
+    path = f"{run_dir(spark, 'competitor_density')}/places"
+    mk.listings_per_point(_clean(spark, d)).write.parquet(path)
+    return areas.competitor_density(spark.read.parquet(path))
+
+
 def competition_summary(spark: SparkSession, d: str) -> DataFrame:
     return mk.competition_summary(mk.build_markets(_clean(spark, d)))
 
@@ -223,8 +231,8 @@ def score_markets(spark: SparkSession, d: str) -> DataFrame:
     return run_scoring(spark, _p(d, "places"), _p(d, "rent_wide"), out)
 
 
-def resume_scoring_from_markets(spark: SparkSession, d: str, start_phase: int = 2) -> DataFrame:
-    """Runs phase 1, stops, then resumes from the stored markets table."""
+def resume_scoring_from_markets(spark: SparkSession, d: str, start_phase: int = 1) -> DataFrame:
+    """Runs phase 1 and stops; goes on in the same folder from ``start_phase`` (2 reads the stored markets)."""
     out = run_dir(spark, "resume_scoring")
     run_scoring(spark, _p(d, "places"), _p(d, "rent_wide"), out, start_phase=1, stop_after=1)
     return run_scoring(spark, _p(d, "places"), _p(d, "rent_wide"), out, start_phase=start_phase)
@@ -250,6 +258,37 @@ def city_market_scores(spark: SparkSession, d: str, city: str | None = None) ->
     return sc.score_markets(_stored_markets(spark, subset), _rents(spark, d))
 
 
+def catchment_scores(spark: SparkSession, d: str) -> DataFrame:
+    """Scores with and without the competitors just across the border of each cell."""
+    out = run_dir(spark, "catchment_scores")
+    areas.located_markets(mk.indexed_rows(_clean(spark, d))).write.parquet(f"{out}/markets")
+    areas.nearby_competitors(spark.read.parquet(f"{out}/markets")).write.parquet(f"{out}/catchments")
+    return areas.catchment_scores(spark.read.parquet(f"{out}/catchments"), _rents(spark, d))
+
+
+def backfill_monthly_scores(spark: SparkSession, d: str) -> DataFrame:
+    """Stores the scores of every month in which listings have changed, and returns them all.
+
+    Listings are brought together with the months they count in once, not merged again for each."""
+    out, rent_wide = run_dir(spark, "backfill"), _rent_wide(spark, d)
+    changes = read_place_changes(spark, _p(d, "place_changes"))
+    first, last = changes.agg(*[backfill.month_number(f("changed_at")) for f in (F.min, F.max)]).first()
+    months = {m: end for m, end in backfill.month_ends(rent_wide).items() if first and first <= m <= last}
+    if not months:
+        return spark.createDataFrame([], StructType([StructField("period", DateType()), *schemas.SCORES]))
+    versions = backfill.listing_versions(_places(spark, d), changes)
+    backfill.monthly_partials(versions, months).write.parquet(f"{out}/totals")
+    mk.markets_from_partials(spark.read.parquet(f"{out}/totals"), ("period",)).write.parquet(f"{out}/markets")
+    rents = backfill.monthly_rents(rent_wide, months)
+    sc.score_markets(spark.read.parquet(f"{out}/markets"), rents, by=("period",)).write.parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
+
+
+def backtest_scores(spark: SparkSession, d: str) -> DataFrame:
+    """Whether markets with high scores kept their restaurants and gained demand within a year."""
+    return backfill.backtest_scores(backfill_monthly_scores(spark, d))
+
+
 def unserved_markets(spark: SparkSession, d: str) -> DataFrame:
     """Cuisines that an area lacks altogether, scored by its demand and rent."""
     path = f"{run_dir(spark, 'unserved_markets')}/totals"
