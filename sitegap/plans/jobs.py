@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from sitegap.operators import areas, backfill, changes as ch
 from sitegap.operators import insights, layers, markets as mk, places as pl, rent as rt, scoring as sc, trends, voids
+from sitegap.operators import nearest as near
 from sitegap.plans import dashboard, deliveries
 from sitegap.plans.reports import report
 from sitegap.plans.scoring import markets_from_places, read_stored, report_best, rents_from_wide, run_scoring
@@ -54,6 +55,17 @@ def _stored_markets(spark, places):
     return read_stored(spark, path, schemas.MARKETS)
 
 
+def _store(spark, job):
+    """Writes tables of one run of a job, by name, and reads them back."""
+    out = run_dir(spark, job)
+
+    def store(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{out}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{out}/{name}")
+
+    return store
+
+
 def _markets(spark, d):
     return _stored_markets(spark, _places(spark, d))
 
@@ -289,6 +301,16 @@ def backtest_scores(spark: SparkSession, d: str) -> DataFrame:
     return backfill.backtest_scores(backfill_monthly_scores(spark, d))
 
 
+def nearest_competitor(spark: SparkSession, d: str) -> DataFrame:
+    """How far every restaurant is from the nearest other one of its cuisine."""
+    return near.nearest_competitor(_clean(spark, d), _store(spark, "nearest_competitor"))
+
+
+def locate_markets(spark: SparkSession, d: str, max_km: float = 25.0) -> DataFrame:
+    """Locations of all markets; those without a known postal code get a neighbour's."""
+    return near.locate_markets(_markets(spark, d), _lookup(spark, d), _store(spark, "locate_markets"), max_km)
+
+
 def unserved_markets(spark: SparkSession, d: str) -> DataFrame:
     """Cuisines that an area lacks altogether, scored by its demand and rent."""
     path = f"{run_dir(spark, 'unserved_markets')}/totals"
