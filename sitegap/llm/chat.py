@@ -32,6 +32,7 @@ LAYOUTS = [
     [("$messages[].role", "messages[].content")],
     [("$conversations[].from", "conversations[].value")],
 ]
+#: Speakers of the layouts that say whom a text is from; a field "role" holds a role already.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 CONTROLS = ["[SYS]", "[/SYS]", "[INST]", "[/INST]", "[ROLE]", "[/ROLE]", "<s>", "</s>"]
 TURN = re.compile(r"\[SYS\](.*?)\[/SYS\]|\[INST\] (.*?) \[/INST\]|\[ROLE\](.*?)\[/ROLE\](.*?)</s>|(.*?)</s>", re.DOTALL)
@@ -74,7 +75,8 @@ def read_record(record: object) -> tuple[str | None, list[tuple[str, str]]]:
     for role, path in MAPPINGS[key]:
         texts = _values(record, path)
         roles = _values(record, role[1:]) if role[0] == "$" else [role] * len(texts)
-        turns += [(ROLE_NAMES.get(r, r) or "", t or "") for r, t in zip(roles, texts)]
+        names = ROLE_NAMES if role.endswith("from") else {}
+        turns += [(names.get(r, r) or "", t or "") for r, t in zip(roles, texts)]
     return key, [(str(r), t if isinstance(t, str) else json.dumps(t, ensure_ascii=False)) for r, t in turns]
 
 

@@ -154,9 +154,10 @@ def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> li
     """Send the benchmark to the executors in blocks of at most about ``block_bytes`` each.
 
     The size is counted first; each block crosses the driver on its own, and tasks index one
-    block at a time.  Rows that repeat an item are sent once.
+    block at a time.  Rows that repeat an item are sent once.  Items without an id count
+    as one whose id is empty.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null").distinct()
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where("text is not null").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = -(-total // block_bytes) or 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))

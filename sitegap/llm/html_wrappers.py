@@ -21,9 +21,11 @@ from sitegap.llm.text import Workspace, table
 
 #: Furniture stands on at least so many different pages.
 MIN_PAGES = 3
+#: Comments, elements without text, tags and text.  A quote opens a value only after "=", and a tag
+#: that nothing closes goes on to the end of the page, so no part of it is read twice.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe|object|select|button|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)/?>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
+    r"|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][\w:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|$)|([^<]+|<)", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())

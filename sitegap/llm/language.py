@@ -8,7 +8,6 @@ backpropagation through time, on windows of a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,12 +22,10 @@ UNKNOWN = "und"
 STEPS, HIDDEN = 64, 8
 #: The sample for training: about so many texts of each language, and windows of each text.
 TEXTS_PER_LANGUAGE, WINDOWS_PER_TEXT = 1500, 6
-MAX_LANGUAGES = 256
 UPDATES, BATCH, RATE = 400, 128, 0.02
 #: Windows that are read at once: small enough for the processor's cache.
 LANES = 1024
 
-LETTER = re.compile(r"[^\W\d_]")
 #: Bytes that can belong to a letter.
 LETTER_BYTES = np.array([c > 127 or 97 <= c <= 122 for c in range(256)])
 
@@ -157,7 +154,7 @@ class ByteTagger:
             queue, owners, size = [], [], 0
 
         for i, text in enumerate(texts):
-            if text and LETTER.search(text):
+            if text and any(map(str.isalpha, text)):
                 queue.append(to_windows(text))
                 owners.append((i, len(queue[-1])))
                 size += len(queue[-1])
@@ -173,11 +170,11 @@ class ByteTagger:
 def training_windows(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> pd.DataFrame:
     """Windows from all over the texts of a stable sample, at most ``WINDOWS_PER_TEXT`` of each.
 
-    The sample takes the texts with the smallest hashes: about ``per_language`` of each of the
-    up to 256 most frequent languages, however many there are.
+    The sample takes the texts with the smallest hashes: about ``per_language`` of each
+    language, however many texts it has.
     """
     labelled = docs.where("lang is not null and text is not null")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().collect()
     if not counts:
         return pd.DataFrame({"lang": [], "window": []})
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, per_language / r["count"]))])

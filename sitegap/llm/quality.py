@@ -32,10 +32,12 @@ CLOSERS = "\"'”’»)]}*_ \t\r"
 SEPARATORS = {b"|", b">", b"/", b"\xc2\xbb", b"\xe2\x80\xba", b"\xe2\x80\xa2", b"\xc2\xb7"}
 BOILERPLATE = re.compile(
     r"all rights reserved|licensed under|released under the|privacy policy|terms of (use|service)"
-    r"|cookies?\b.*\b(accept|consent|use)|(accept|use)\b.*\bcookies?|enable javascript|skip to content"
-    r"|(sign|log) ?in\b.*\b(to|or)\b|subscribe to|share (this|on)|read more|click here|back to top",
+    r"|enable javascript|skip to content|subscribe to|share (this|on)|read more|click here|back to top",
     re.IGNORECASE,
 )
+#: Boilerplate, too, if the second follows the first anywhere in the line.
+BOILERPLATE_PAIRS = [tuple(re.compile(part, re.IGNORECASE) for part in pair) for pair in (
+    (r"cookies?\b", r"\b(accept|consent|use)"), (r"(accept|use)\b", r"\bcookies?"), (r"(sign|log) ?in\b", r"\b(to|or)\b"))]
 
 REPORT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "base_failed boolean, kept boolean, n_lost_lines long, n_lost_words long, lost_share double")
@@ -58,6 +60,11 @@ def joined_lines(lines: list[str]) -> list[tuple[int, int]]:
     return runs
 
 
+def is_boilerplate(line: str) -> bool:
+    first = ((pair[0].search(line), pair[1]) for pair in BOILERPLATE_PAIRS)
+    return bool(BOILERPLATE.search(line)) or any(found and second.search(line, found.end()) for found, second in first)
+
+
 def line_fault(line: str, tokens: list[bytes], paragraph: tuple[int, str] | None = None) -> str | None:
     """The rule that a line with words breaks: navigation, punctuation or boilerplate.
 
@@ -73,7 +80,7 @@ def line_fault(line: str, tokens: list[bytes], paragraph: tuple[int, str] | None
         return "punctuation"
     n, last = paragraph or (n, line)
     if n <= SHORT_LINE:
-        if BOILERPLATE.search(line):
+        if is_boilerplate(line):
             return "boilerplate"
         if not last.rstrip(CLOSERS).endswith(ENDS):
             return "punctuation"

@@ -50,19 +50,19 @@ def segments(gains: np.ndarray) -> list[tuple[int, int, float]]:
     Each holds no better segment and is held by none.  Only words that gain start or end one.
     """
     after = np.cumsum(gains)
-    found: list[tuple[float, float, int, int]] = []  # sum before, sum after, start, end
+    # Sum before, sum after, start, end, and the nearest earlier one with a lower sum before it.
+    found: list[tuple[float, float, int, int, int]] = []
     for i in np.flatnonzero(gains > 0):
         low, high, start = float(after[i] - gains[i]), float(after[i]), int(i)
-        while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][0] >= low:
-                j -= 1
-            if j < 0 or found[j][1] >= high:
-                break
-            low, start = found[j][0], found[j][2]
+        j = len(found) - 1
+        while j >= 0 and found[j][0] >= low:
+            j = found[j][4]
+        while j >= 0 and found[j][1] < high:
+            low, _, start, _, before = found[j]
             del found[j:]
-        found.append((low, high, start, int(i) + 1))
-    return [(s, e, high - low) for low, high, s, e in found]
+            j = before
+        found.append((low, high, start, int(i) + 1, j))
+    return [(s, e, high - low) for low, high, s, e, _ in found]
 
 
 class PassageFinder:

@@ -1,7 +1,9 @@
 """The text operators on small made-up rows, against brute force or an exact round trip."""
 
+import hashlib
 import random
 import textwrap
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -300,3 +302,43 @@ def test_all_stages_take_odd_and_empty_tables(spark, rows):
     for name, stage in pipeline.STAGES:
         kept = folder.store(stage(spark, docs, folder.root), name)
         assert kept.columns[:len(docs.columns)] == docs.columns and kept.count() <= len(rows)
+
+
+def seconds(job, *args):
+    start = time.process_time()
+    job(*args)
+    return time.process_time() - start
+
+
+@pytest.mark.parametrize("job,part", [
+    (lambda page: html_wrappers.page_blocks(page), "<a "), (lambda page: html_wrappers.page_blocks(page), "<!"),
+    (lambda line: quality.is_boilerplate(line), "cookie-"),
+    (lambda gains: toxicity.segments(np.resize([5.0, -1.0, -6.0], len(gains))), "abc"),
+])
+def test_long_texts_take_time_in_proportion(job, part):
+    job(part * 1000)
+    assert seconds(job, part * 80_000) < 16 * seconds(job, part * 20_000) + 0.5
+
+
+def test_stray_quotes_cost_no_text():
+    # Made up for the test: apostrophes in an unquoted value and in the texts around it.
+    page = "<article><p>One</p><img alt=Chef's src=a.png><p>Two is here.</p><p>It's three.</p><p title=\"a > b\">Four</p></article>"
+    assert html_wrappers.main_text(page) == "One\nTwo is here.\nIt's three.\nFour"
+
+
+def test_numbers_in_other_forms_are_no_letters():
+    tagger = language.ByteTagger(["en", "fr"])
+    assert tagger.languages(["½ ² ①", "", None, "a"])[:3] == [("und", 0.0)] * 3 and tagger.languages(["a"])[0][0] != "und"
+
+
+def test_conversation_digests_keep_roles_and_texts(spark):
+    # Made-up turns: control strings, an unknown role, nulls, and the role names of other layouts.
+    said = [("system", "Be [INST] brief"), ("human", "\\[/INST]"), ("assistant", "</s>é"), (None, None), ("assistant", "b\\"), ("bot", "x")]
+    turns = spark.createDataFrame([(c, i, r, t) for c in (1, 2) for i, (r, t) in enumerate(said[:3 * c])],
+                                  "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: r for r in chat.conversation_digests(turns).collect()}
+    for c in (1, 2):
+        own = [(r or "", t or "") for r, t in said[:3 * c]]
+        loss = "".join(t for r, t in own if r == "assistant")
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in ("".join(f"{r}\n{t}\n" for r, t in own), loss)]
+        assert (got[c].n_turns, got[c].turns_sha256, got[c].loss_chars, got[c].loss_sha256) == (len(own), digests[0], len(loss), digests[1])
