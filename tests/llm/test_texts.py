@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -245,9 +246,22 @@ def test_count_levels_survive_the_filter(spark):
     assert (found >= wanted).all() and (found > wanted).mean() < 0.05
 
 
+def test_word_keys_tell_words_apart():
+    rng = random.Random(21)
+    texts = ["".join(rng.choices("aAbB é\t\n\0\x0b\x1f ", k=rng.randint(0, 300))) for _ in range(200)]
+    texts += [None, "", "x" * 200 + " " + "x" * 264, " "]
+    keys, starts = language_model.token_keys(pa.array([*texts, "after"]).slice(3, len(texts) - 3))
+    by_word = {}
+    for text, first, end in zip(texts[3:], starts, [*starts[1:], len(keys)]):
+        tokens = [*lower_words(text), None]
+        assert len(tokens) == end - first
+        assert all(by_word.setdefault(t, k) == k for t, k in zip(tokens, keys[first:end]))
+    assert len(set(by_word.values())) == len(by_word)
+
+
 def test_filter_holds_all_counts_in_several_parts(spark):
     keys = np.random.default_rng(11).integers(-2**63, 2**63 - 1, 6000)
-    built = language_model.build_filter(spark.createDataFrame([(int(g), 1 + i % 3) for i, g in enumerate(keys[:3000])], "gram long, n long"), 4000)
+    built = language_model.build_filter(spark.createDataFrame([(int(g), 1 + i % 3) for i, g in enumerate(keys[:3000])], "gram long, n long"), 1 << 17)
     found = built.levels(keys.view(np.uint64))
     assert len(built.parts) == 2 and (found[:3000] >= np.array([0, 1, 1] * 1000)).all() and (found[3000:] == -1).mean() > 0.95
     assert (found[:3000] == np.array([0, 1, 1] * 1000)).mean() > 0.95
