@@ -19,18 +19,18 @@ CROWD = 64
 AXES = ("x", "y", "z")
 
 
-def _positions(frame: DataFrame) -> DataFrame:
+def positions(frame: DataFrame) -> DataFrame:
     """Add the point on the unit sphere as __x, __y and __z."""
     lat, lng = F.radians("latitude"), F.radians("longitude")
     return frame.withColumns({"__x": F.cos(lat) * F.cos(lng), "__y": F.cos(lat) * F.sin(lng), "__z": F.sin(lat)})
 
 
-def _cube(radius: float) -> dict[str, Column]:
+def cube(radius: float) -> dict[str, Column]:
     """The cube that a point lies in; cubes are two radii wide."""
     return {f"__c{a}": F.floor(F.col(f"__{a}") / (2 * radius)) for a in AXES}
 
 
-def _cubes_in_reach(frame: DataFrame, radius: float) -> DataFrame:
+def cubes_in_reach(frame: DataFrame, radius: float) -> DataFrame:
     """One row for each of the eight cubes that hold all points within ``radius``: two on each axis."""
     for a in AXES:
         at = F.col(f"__{a}") / (2 * radius)
@@ -48,20 +48,20 @@ def nearest(points: DataFrame, targets: DataFrame, store, group: tuple[str, ...]
 
     The search goes in widening circles.  Points that found their target within the circle are done,
     so few are left where targets are dense; the others look again, further out."""
-    targets = store(_positions(targets.select("latitude", "longitude", F.col("name").alias("target"), *group)), "targets")
+    targets = store(positions(targets.select("latitude", "longitude", F.col("name").alias("target"), *group)), "targets")
     limit = min(within_m / 1000 / EARTH_RADIUS_KM, math.pi)
     radii = [FIRST_RADIUS / 1000 / EARTH_RADIUS_KM]
     while radii[-1] < min(limit, 2):
         radii.append(min(radii[-1] * WIDEN, 2.0))
-    cubes = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), *[c.alias(n) for n, c in _cube(r).items()])
+    cubes = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), *[c.alias(n) for n, c in cube(r).items()])
                                 for i, r in enumerate(radii)]))
     crowds = targets.select(*group, cubes.alias("c")).groupBy(*group, "c").count().groupBy("c.i").agg(F.max("count").alias("most"))
     start = max([r.i for r in crowds.where(F.col("most") <= CROWD).collect()], default=0 if not targets.isEmpty() else len(radii) - 1)
-    left, found = store(_positions(points).withColumn("__row", F.monotonically_increasing_id()), "points"), []
+    left, found = store(positions(points).withColumn("__row", F.monotonically_increasing_id()), "points"), []
     for step, radius in list(enumerate(radii))[start:]:
-        key = [*group, *_cube(radius)]
+        key = [*group, *cube(radius)]
         chord = F.sqrt(reduce(Column.__add__, [(F.col(f"p.__{a}") - F.col(f"t.__{a}")) ** 2 for a in AXES]))
-        near = (_cubes_in_reach(left, radius).alias("p").join(targets.withColumns(_cube(radius)).alias("t"), key)
+        near = (cubes_in_reach(left, radius).alias("p").join(targets.withColumns(cube(radius)).alias("t"), key)
                 .where("p.name != t.target").groupBy("__row").agg(F.min(F.struct(chord.alias("chord"), "target")).alias("near")))
         last = step == len(radii) - 1
         checked = store(left.join(near.where(F.lit(last) | (F.col("near.chord") <= radius)), "__row", "left"), f"step{step}")

@@ -34,3 +34,30 @@ def unserved_markets(partials: DataFrame, rents: DataFrame) -> DataFrame:
     unserved = pairs.join(markets.select("cell_id", "cuisine_type"), ["cell_id", "cuisine_type"], "left_anti")
     return with_factors(unserved).select("cell_id", "cuisine_type", "total_reviews", "dominant_zip", "rent_index",
                                          weighted_score().alias("void_score"))
+
+
+def recommend_cuisines(markets: DataFrame, store) -> DataFrame:
+    """Rank the offered cuisines that a cell lacks by how often they occur beside those it has.
+
+    The likeness of two cuisines is the number of cells with both, divided by the geometric mean of
+    the cells with either; ``fit`` is the mean likeness to the cuisines of the cell, 0 if it has none.
+    Cells with the same offered cuisines are worked out once.  ``store(frame, name)`` writes a table
+    and reads it back."""
+    offered = F.array(*[F.lit(r.cuisine_type) for r in cuisine_options(markets).collect() if r.cuisine_type != ALL]).cast("array<string>")
+    own = F.when(F.array_contains(offered, F.col("cuisine_type")), F.col("cuisine_type"))
+    cells = store(markets.groupBy("cell_id").agg(F.array_sort(F.collect_set(own)).alias("has")), "cells")
+    kinds = store(cells.groupBy("has").agg(F.count("*").alias("cells")), "kinds")
+    both = (kinds.withColumn("a", F.explode("has")).withColumn("b", F.explode("has"))
+            .groupBy("a", "b").agg(F.sum("cells").alias("n")))
+    alone = both.where("a = b")
+    likeness = (both.join(alone.select("a", F.col("n").alias("n_a")), "a").join(alone.select("b", F.col("n").alias("n_b")), "b")
+                .select(F.col("a").alias("cuisine_type"), F.col("b").alias("beside"),
+                        (F.col("n") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("likeness")))
+    gaps = (kinds.withColumn("cuisine_type", F.explode(F.array_except(offered, "has")))
+            .select("has", "cuisine_type", F.explode_outer("has").alias("beside")))
+    fits = (gaps.join(likeness, ["cuisine_type", "beside"], "left").groupBy("has", "cuisine_type")
+            .agg(F.round(F.avg(F.coalesce("likeness", F.lit(0.0))), 6).alias("fit")))
+    best_first = F.array_sort(F.collect_list(F.struct((-F.col("fit")).alias("unfit"), "cuisine_type")))
+    ranked = fits.groupBy("has").agg(best_first.alias("gaps"))
+    return (cells.join(ranked, "has").select("cell_id", F.posexplode("gaps").alias("at", "gap"))
+            .select("cell_id", "gap.cuisine_type", F.abs("gap.unfit").alias("fit"), (F.col("at") + 1).alias("rank")))

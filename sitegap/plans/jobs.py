@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from sitegap.operators import areas, backfill, changes as ch
+from sitegap.operators import areas, backfill, changes as ch, identity, rent_levels as levels
 from sitegap.operators import insights, layers, markets as mk, places as pl, rent as rt, scoring as sc, trends, voids
 from sitegap.operators import nearest as near
 from sitegap.plans import dashboard, deliveries
@@ -318,6 +318,22 @@ def unserved_markets(spark: SparkSession, d: str) -> DataFrame:
     return voids.unserved_markets(spark.read.parquet(path), _rents(spark, d))
 
 
+def recommend_cuisines(spark: SparkSession, d: str) -> DataFrame:
+    """The cuisines that every area lacks, by how often they occur beside those it has."""
+    return voids.recommend_cuisines(_markets(spark, d), _store(spark, "recommend_cuisines"))
+
+
+def resolve_restaurants(spark: SparkSession, d: str) -> DataFrame:
+    """Which listings are the same restaurant under several ids."""
+    return identity.resolve_restaurants(_clean(spark, d), _store(spark, "resolve_restaurants"))
+
+
+def rent_levels_by_cuisine(spark: SparkSession, d: str) -> DataFrame:
+    """Quartiles of the rents of each cuisine's markets and of all markets, from stored summaries."""
+    priced = sc.attach_rent(_markets(spark, d), _rents(spark, d))
+    return levels.rent_levels(levels.renew_summaries(f"{run_dir(spark, 'rent_levels')}/summaries", priced))
+
+
 def weight_sensitivity(spark: SparkSession, d: str) -> DataFrame:
     return insights.weight_sensitivity(sc.score_factors(_markets(spark, d), _rents(spark, d)))
 
