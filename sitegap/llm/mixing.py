@@ -4,8 +4,12 @@ Every source gets a word budget.  A source whose budget exceeds its size first g
 copies of all its documents; the rest of the budget is a sample without replacement.  For it,
 each document has random odds u / (1 - u), divided by its inclusion odds, and the documents
 with the smallest quotients are taken; one that doesn't fit the rest of the budget is skipped.
-At the end, one more document may fill the remainder best.  Longer documents have somewhat higher inclusion odds, so that the
-budget buys coherent text before fragments.
+At the end, one more document may fill the remainder best.
+
+A document's inclusion odds p / (1 - p) are log1p(words) times a factor of its source, the one at
+which the expected words meet the budget.  So longer documents are somewhat likelier, and the
+budget buys coherent text before fragments.  The factor is the same for all documents that are
+ranked together and cannot change their order, so the quotients leave it out.
 """
 
 from __future__ import annotations

@@ -71,6 +71,22 @@ def test_sources_meet_their_targets(spark):
     assert sorted(map(str, got)) == sorted(map(str, again))
 
 
+def test_documents_are_taken_as_often_as_their_inclusion_odds_say(spark):
+    names, sizes, each = "abcdefghijkl", (40, 400), 600
+    rows = [(i, s, sizes[i % 2]) for i in range(2 * each) for s in names]
+    got = mixing.sample_to_targets(spark.createDataFrame(rows, "doc_id long, source string, size long"), Workspace(spark, "test")).collect()
+    # Weights 1 and 3 leave half of a source's size to the sample; weight 2 takes each document once.
+    low, high = 0.0, 10.0
+    for _ in range(60):
+        factor = (low + high) / 2
+        chance = [factor * np.log1p(n) / (1 + factor * np.log1p(n)) for n in sizes]
+        low, high = (factor, high) if sum(p * n for p, n in zip(chance, sizes)) < sum(sizes) / 2 else (low, factor)
+    for size, p in zip(sizes, chance):
+        taken = [r.copies - r.target // r.source_size for r in got if r["size"] == size and names.index(r.source) % 3 != 1]
+        assert len(taken) == 8 * each and np.mean(taken) == pytest.approx(p, abs=0.03)
+    assert chance[1] - chance[0] > 0.1
+
+
 def test_long_documents_do_not_end_a_sample(spark):
     rng, names = random.Random(13), "abcdefghijkl"
     rows = [(i, s, rng.randint(200, 800) if i else 100_000) for i in range(300) for s in names]
