@@ -59,10 +59,11 @@ def resolve_restaurants(clean: DataFrame, store) -> DataFrame:
     """The restaurant behind every business_id: its lowest id, and how many ids it has.
 
     Listings match if they lie within WITHIN_M metres and share LIKENESS_PCT per cent of their name
-    parts; matches carry over.  Names without a letter or number match nothing.  Candidates share a cube of space and one of the first
-    parts of their names, of which two names alike enough must have one in common.  Listings of equal
-    names that lie in one small cube are near enough without a comparison, so a crowd of them costs
-    one link each.  ``store(frame, name)`` writes a table and reads it back."""
+    parts; matches carry over.  Names without a letter or number match nothing.
+
+    Candidates share a cube of space and one of the first parts of their names, of which two names
+    alike enough must have one in common.  Listings of equal names that lie in one small cube are near
+    enough without a comparison, so a crowd of them costs one link each.  ``store(frame, name)`` writes a table and reads it back."""
     radius = WITHIN_M / 1000 / EARTH_RADIUS_KM
     rows = store(clean.select("business_id", "latitude", "longitude", _parts("name").alias("parts")).distinct(), "rows")
     named = positions(rows.where(F.size("parts") > 0))
