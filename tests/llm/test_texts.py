@@ -254,6 +254,15 @@ def test_language_model_base_is_exact(spark):
         assert got[i].n_tokens == len(tokens) and got[i].score < 0
 
 
+@pytest.mark.parametrize("rows", [ODD, []], ids=["odd", "empty"])
+def test_language_model_takes_odd_and_empty_tables(spark, rows):
+    docs = spark.createDataFrame(rows, DOCS).withColumn("score", F.lit("clash"))
+    for training in (docs, docs.limit(0)):
+        got = language_model.score_texts(docs, training, Workspace(spark, "test")).collect()
+        assert sorted(r.n_tokens for r in got) == sorted(len(lower_words(r[1])) + 1 for r in rows)
+        assert all(np.isfinite([r.score, r.base_score]).all() for r in got)
+
+
 def test_count_levels_survive_the_filter(spark):
     rows = [(int(g), 1 << (i % 6)) for i, g in enumerate(np.random.default_rng(9).integers(-2**63, 2**63 - 1, 3000))]
     built = language_model.build_filter(spark.createDataFrame(rows, "gram long, n long"))
