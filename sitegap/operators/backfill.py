@@ -47,12 +47,15 @@ def monthly_partials(versions: DataFrame, months: dict[int, date]) -> DataFrame:
     """Market totals of each month (``period``).
 
     Listings that share a market, a postal code and a span of months are added up before the span
-    is spread over its months, so a listing that never changes doesn't count once for each."""
+    is spread over its months, so a listing that never changes doesn't count once for each.  By then all
+    totals of a market are together: its months can be added up without moving them again."""
     category, coordinates = keep_mask(versions)
     spans = market_partials(indexed_rows(versions.where(category & coordinates), keep=("since", "until")), ("since", "until"))
     periods = F.array(*[F.struct(F.lit(m).alias("month"), F.lit(d).alias("period")) for m, d in sorted(months.items())])
     inside = F.filter(periods, lambda p: (p["month"] >= F.col("since")) & (p["month"] < F.col("until")))
-    return spans.withColumn("period", F.explode(inside["period"])).drop("since", "until")
+    parts = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (spans.repartition(parts, "cell_id", "cuisine_type")
+            .withColumn("period", F.explode(inside["period"])).drop("since", "until"))
 
 
 def monthly_rents(rent_wide: DataFrame, months: dict[int, date]) -> DataFrame:

@@ -20,9 +20,7 @@ def assign_cells(df: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataFra
 def indexed_rows(clean: DataFrame, resolution: int = DEFAULT_RESOLUTION, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean rows with cell_id and cuisine_type; ``keep`` names more columns to carry along.
 
-    Clean rows have usable coordinates, so every row gets a cell.  No predicate is placed
-    on cell_id: the optimizer would push it down through the staged H3 projections and
-    inline the whole cell expression into the filter."""
+    Clean rows have usable coordinates, so every row gets a cell."""
     cols = ["latitude", "longitude", "stars", "review_count", "categories", "postal_code", *keep]
     return with_cuisine(with_h3_cell(clean.select(*cols), resolution=resolution))
 
@@ -64,16 +62,11 @@ def market_partials(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 def markets_from_partials(partials: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Markets from rows of :func:`market_partials`, apart for each value of ``by``."""
     key = [*by, "cell_id", "cuisine_type"]
-    per_market = partials.groupBy(*key).agg(
-        F.sum("n").alias("competitor_count"), F.sum("star_sum").alias("star_sum"), F.sum("star_n").alias("star_n"),
-        F.sum("review_sum").alias("review_sum"), F.sum("review_n").alias("review_n"),
-        F.sum("lat_sum").alias("lat_sum"), F.sum("lng_sum").alias("lng_sum"))
+    sums = ["n", "star_sum", "star_n", "review_sum", "review_n", "lat_sum", "lng_sum"]
+    per_code = partials.groupBy(*key, "postal_code").agg(*[F.sum(c).alias(c) for c in sums])
     # Modal postal code: most rows, lowest code on a tie (nulls never win).
-    zips = partials.where(F.col("postal_code").isNotNull()).groupBy(*key, "postal_code").agg(
-        F.sum("n").alias("n"))
-    modal = zips.groupBy(*key).agg(
-        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("postal_code").alias("z"))).alias("m"))
-    j = per_market.join(modal, key, "left")
+    modal = F.min(F.when(F.col("postal_code").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), F.col("postal_code").alias("z"))))
+    j = per_code.groupBy(*key).agg(modal.alias("m"), *[F.sum(c).alias(c) for c in sums]).withColumnRenamed("n", "competitor_count")
     return j.select(
         *key, "competitor_count",
         F.round(F.col("star_sum") / F.when(F.col("star_n") > 0, F.col("star_n")), 2).alias("avg_rating"),
@@ -116,9 +109,7 @@ def listings_per_point(clean: DataFrame) -> DataFrame:
 def resolution_sweep(points: DataFrame, resolutions=(7, 8, 9)) -> DataFrame:
     """Cells, markets and busiest market per resolution, from :func:`listings_per_point`.
 
-    One branch per resolution, unioned: each branch keeps its own H3 projection chain in
-    its own code-generated stage (three chains in one stage would exceed the JVM's method
-    size limit).  The branches read ``points`` again, so store it first."""
+    One branch per resolution, unioned.  The branches read ``points`` again, so store it first."""
     branches = []
     for r in resolutions:
         cells = with_h3_cell(points, resolution=r).select(F.lit(r).alias("resolution"), "cell_id", "cuisine_type",

@@ -53,7 +53,7 @@ def with_factors(joined: DataFrame, impute: bool = True, by: tuple[str, ...] = (
     """Adds supply_gap, demand, the three scaled factors and the imputed rent.
 
     With ``by``, rows with equal values there are a table of their own, with its own bounds."""
-    j = joined.join(match_stats(joined, by), list(by)) if by else joined.crossJoin(F.broadcast(match_stats(joined)))
+    j = joined.join(F.broadcast(match_stats(joined, by)), list(by)) if by else joined.crossJoin(F.broadcast(match_stats(joined)))
     rent = F.coalesce(F.col("rent_index"), F.col("imputed_rent")) if impute else F.col("rent_index")
     gap = F.lit(1.0) / (F.col("competitor_count") + 1)
     # Bounds of 1 / (n + 1) come from the bounds of n; the imputed rent lies inside the

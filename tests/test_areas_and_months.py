@@ -13,6 +13,7 @@ from sitegap.functions.h3cells import PENTAGONS, cell_name, with_h3_cell
 from sitegap.functions.h3shapes import EARTH_RADIUS_KM, cell_area_km2, cell_neighbours
 from sitegap.operators import backfill
 from sitegap.operators.changes import merge_place_changes
+from sitegap.operators.markets import markets_from_partials
 from sitegap.operators.places import clean_places
 from sitegap.plans import jobs
 from sitegap.plans.scoring import score_from_inputs
@@ -101,6 +102,24 @@ def test_monthly_scores_equal_merging_and_scoring_each_month(spark, sf001):
                 assert got[column].fillna("").tolist() == expected[column].fillna("").tolist(), column
 
 
+def test_months_of_a_market_are_added_up_where_it_is(spark, sf001):
+    places, changes = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("places", "place_changes"))
+    months = {2025 * 12 + m: dt.date(2025, m, 28) for m in range(1, 13)}
+    totals = backfill.monthly_partials(backfill.listing_versions(places, changes), months)
+    plan = markets_from_partials(totals, ("period",))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(cell_id" in plan and "hashpartitioning(period" not in plan
+
+
+def test_markets_are_added_up_without_a_join(spark):
+    totals = spark.createDataFrame(
+        [("c", "Thai", code, n, 4.0 * n, n, 10 * n, n, 1.0 * n, 2.0 * n) for code, n in (("2", 2), ("1", 2), (None, 5))],
+        "cell_id string, cuisine_type string, postal_code string, n long, star_sum double, star_n long, review_sum long, "
+        "review_n long, lat_sum double, lng_sum double")
+    markets = markets_from_partials(totals)
+    assert "Join" not in markets._jdf.queryExecution().executedPlan().toString()
+    assert list(map(tuple, markets.collect())) == [("c", "Thai", 9, 4.0, 90, "1", 1.0, 2.0)]
+
+
 def test_without_changes_there_are_no_months(spark, sf001, scratch):
     for name in ("places", "rent_wide"):
         spark.read.parquet(f"{sf001}/{name}.parquet").limit(5).write.parquet(f"{scratch}/{name}.parquet")
