@@ -8,25 +8,39 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, LongType, StringType
 
 from sitegap.functions.h3shapes import EARTH_RADIUS_KM
-from sitegap.operators.nearest import AXES, cube, cubes_in_reach, positions
+from sitegap.operators.nearest import AXES, cube, cubes_touched, positions
 
 #: Two listings are one restaurant if they are this near each other and share this much of their names.
 WITHIN_M, LIKENESS_PCT = 100.0, 70
+#: Names are compared within cubes twice this wide, on a sphere of radius 1: about 64 km.
+AREA = 0.005
 
 
-def name_parts(name: str | None) -> list[str]:
-    """The distinct runs of three characters of a name's letters, marks and numbers, without case."""
+def name_core(name: str | None) -> str:
+    """A name's letters, marks and numbers, without case."""
     plain = unicodedata.normalize("NFKC", name or "").lower()
-    core = "".join(c for c in plain if unicodedata.category(c)[0] in "LMN")
+    return "".join(c for c in plain if unicodedata.category(c)[0] in "LMN")
+
+
+def name_parts(name: str | None) -> list[str]:
+    """The distinct runs of three characters of a name's core."""
+    core = name_core(name)
     return sorted({core[i:i + 3] for i in range(max(1, len(core) - 2))} - {""})
 
 
-@F.arrow_udf(ArrayType(StringType()))
+@F.arrow_udf(StringType())
+def _cores(names: pa.Array) -> pa.Array:
+    return pa.array([name_core(n.as_py()) for n in names], pa.string())
+
+
+@F.arrow_udf(ArrayType(LongType()))
 def _parts(names: pa.Array) -> pa.Array:
-    return pa.array([name_parts(n.as_py()) for n in names], pa.list_(pa.string()))
+    """Each part as one number, of 21 bits a character: numbers are compared faster."""
+    return pa.array([[reduce(lambda n, c: n << 21 | ord(c), part, 0) for part in name_parts(name.as_py())] for name in names],
+                    pa.list_(pa.int64()))
 
 
 def _least_shared(parts: Column) -> Column:
@@ -34,6 +48,24 @@ def _least_shared(parts: Column) -> Column:
     return F.ceil(F.size(parts) * LIKENESS_PCT / F.lit(100))
 
 
+def similar_names(names: DataFrame, store) -> DataFrame:
+    """Pairs ``core`` < ``other`` of names that are alike, for each ``area`` that has both.
+
+    ``names`` has the distinct pairs of area and core.  Names alike enough have one of their first
+    parts in common, whatever the order of the parts; with the rarest first, few others share one."""
+    parts = store(names.select("core").distinct().withColumn("parts", _parts("core")), "parts")
+    each = parts.select("core", F.explode("parts").alias("part"))
+    ranked = (each.join(each.groupBy("part").agg(F.count("*").alias("n")), "part")
+              .groupBy("core").agg(F.sort_array(F.collect_list(F.struct("n", "part")))["part"].alias("parts")))
+    first = F.slice("parts", F.lit(1), (F.size("parts") - _least_shared(F.col("parts")) + 1).cast("int"))
+    keyed = store(names.join(ranked, "core").withColumn("part", F.explode(first)), "names")
+    shared = F.size(F.array_intersect("p.parts", "t.parts"))
+    return store(keyed.alias("p").join(keyed.alias("t"), ["area", "part"]).where("p.core < t.core")
+                 .where(100 * F.least(F.size("p.parts"), F.size("t.parts")) >= LIKENESS_PCT * F.greatest(F.size("p.parts"), F.size("t.parts")))
+                 .where(100 * shared >= LIKENESS_PCT * (F.size("p.parts") + F.size("t.parts") - shared))
+                 .select("area", "p.core", F.col("t.core").alias("other")).distinct(), "similar")
+
+
 def connected(links: DataFrame, store) -> DataFrame:
     """Columns ``a`` and ``root``: every linked name but the lowest of its component, and that lowest one.
 
@@ -61,28 +93,29 @@ def resolve_restaurants(clean: DataFrame, store) -> DataFrame:
     Listings match if they lie within WITHIN_M metres and share LIKENESS_PCT per cent of their name
     parts; matches carry over.  Names without a letter or number match nothing.
 
-    Candidates share a cube of space and one of the first parts of their names, of which two names
-    alike enough must have one in common.  Listings of equal names that lie in one small cube are near
-    enough without a comparison, so a crowd of them costs one link each.  ``store(frame, name)`` writes a table and reads it back."""
+    Names are compared once for each wide area, not for every two listings.  A listing then looks for
+    those of a similar name in the cubes around it.  Listings of equal names that lie in one small cube
+    are near enough without a comparison, so a crowd of them costs one link each.
+    ``store(frame, name)`` writes a table and reads it back."""
     radius = WITHIN_M / 1000 / EARTH_RADIUS_KM
-    rows = store(clean.select("business_id", "latitude", "longitude", _parts("name").alias("parts")).distinct(), "rows")
-    named = positions(rows.where(F.size("parts") > 0))
+    rows = store(clean.select("business_id", "latitude", "longitude", _cores("name").alias("core")).distinct(), "rows")
     # The diagonal of a cube whose sides are twice this wide is just under the radius.
-    small = F.struct(*[c.alias(n) for n, c in cube(radius * 0.288).items()])
-    crowds = named.withColumn("small", small).groupBy("parts", "small").agg(F.min("business_id").alias("b"))
-    same = (named.withColumn("small", small).join(crowds, ["parts", "small"]).select(F.col("business_id").alias("a"), "b"))
-    spots = store(named.withColumn("small", small).groupBy("parts", "small", "latitude", "longitude", *[f"__{a}" for a in AXES])
-                  .agg(F.min("business_id").alias("id")), "spots")
-    first = F.slice("parts", F.lit(1), (F.size("parts") - _least_shared(F.col("parts")) + 1).cast("int"))
-    keyed = spots.withColumn("part", F.explode(first))
-    key = ["part", *cube(radius)]
+    small = lambda side="": F.struct(*[F.floor(F.col(f"{side}__{a}") / (2 * radius * 0.288)) for a in AXES])
+    named = positions(rows.where("core != ''"))
+    crowds = named.groupBy("core", small().alias("small")).agg(F.min("business_id").alias("b"), F.max("business_id").alias("last"))
+    same = (named.select("core", small().alias("small"), F.col("business_id").alias("a"))
+            .join(crowds.where("b != last"), ["core", "small"]).select("a", "b"))
+    spots = store(named.groupBy("core", *[f"__{a}" for a in AXES]).agg(F.min("business_id").alias("id")), "spots")
+    around = cubes_touched(spots.select("core", *[f"__{a}" for a in AXES]), AREA, radius)
+    similar = similar_names(around.select("core", F.struct(*cube(AREA)).alias("area")).distinct(), store)
+    alike = spots.withColumns(cube(AREA)).withColumn("area", F.struct(*cube(AREA))).join(similar, ["area", "core"])
+    looking = cubes_touched(spots.withColumn("other", F.col("core")).unionByName(alike.drop("area", *cube(AREA))), 2 * radius, radius)
     chord = F.sqrt(reduce(Column.__add__, [(F.col(f"p.__{a}") - F.col(f"t.__{a}")) ** 2 for a in AXES]))
-    shared = F.size(F.array_intersect("p.parts", "t.parts"))
-    near = (cubes_in_reach(keyed, radius).alias("p").join(keyed.withColumns(cube(radius)).alias("t"), key)
-            .where((F.col("p.id") < F.col("t.id")) & ((F.col("p.parts") != F.col("t.parts")) | (F.col("p.small") != F.col("t.small"))))
+    near = (looking.alias("p").join(spots.withColumns(cube(2 * radius)).withColumn("other", F.col("core")).alias("t"),
+                                    ["other", *cube(radius)])
+            .where((F.col("p.core") != F.col("t.core")) | ((F.col("p.id") < F.col("t.id")) & (small("p.") != small("t."))))
             .where(2 * F.asin(chord / 2) <= radius)
-            .where(100 * shared >= LIKENESS_PCT * (F.size("p.parts") + F.size("t.parts") - shared))
-            .select(F.col("t.id").alias("a"), F.col("p.id").alias("b")))
+            .select(F.greatest("t.id", "p.id").alias("a"), F.least("t.id", "p.id").alias("b")))
     roots = connected(same.unionAll(near).distinct(), store).withColumnRenamed("a", "business_id")
     found = (rows.select("business_id").distinct().join(roots, "business_id", "left")
              .select("business_id", F.coalesce("root", "business_id").alias("restaurant_id")))

@@ -39,6 +39,14 @@ def cubes_in_reach(frame: DataFrame, radius: float) -> DataFrame:
     return frame
 
 
+def cubes_touched(frame: DataFrame, size: float, radius: float) -> DataFrame:
+    """One row for each cube of :func:`cube` (``size``) that has points within ``radius``, which is at most the cube's width."""
+    for a in AXES:
+        ends = [F.floor((F.col(f"__{a}") + d) / (2 * size)) for d in (-radius, radius)]
+        frame = frame.withColumn(f"__c{a}", F.explode(F.array_distinct(F.array(*ends))))
+    return frame
+
+
 def nearest(points: DataFrame, targets: DataFrame, store, group: tuple[str, ...] = (), within_m: float = math.inf) -> DataFrame:
     """The nearest target of every point: columns ``target`` and ``distance_m`` (great circle).
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from sitegap.functions.h3shapes import EARTH_RADIUS_KM, unit_vectors
-from sitegap.operators.identity import connected, name_parts, resolve_restaurants
+from sitegap.operators.identity import connected, name_parts, resolve_restaurants, similar_names
 from sitegap.operators.rent_levels import rent_levels, renew_summaries
 from sitegap.operators.voids import recommend_cuisines
 
@@ -59,6 +59,15 @@ def test_same_restaurants_equal_all_pairs(spark, store):
     assert got["c29"] == ("c00", 30) and got["d2"] == ("d1", 2)
 
 
+def test_names_are_compared_once_an_area(spark, store):
+    cores = ["goldendragon", "goldendragon2", "goldendragons", "thai", "tha", "joespizza", "joespizzas"]
+    rows = [(area, core) for area in (1, 2) for core in cores if area == 1 or "dragon" not in core] + [(3, "thai")]
+    alike = {(a, b) for a in cores for b in cores if a < b
+             and len(set(name_parts(a)) & set(name_parts(b))) >= 0.7 * len(set(name_parts(a)) | set(name_parts(b)))}
+    got = sorted(map(tuple, similar_names(spark.createDataFrame(rows, "area int, core string"), store).collect()))
+    assert got == sorted((area, a, b) for area in (1, 2) for a, b in alike if {(area, a), (area, b)} <= set(rows))
+
+
 def test_connected_names_get_their_lowest(spark, store):
     rng = random.Random(6)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(400, 460)]
