@@ -14,8 +14,9 @@ from sitegap.operators.places import with_cuisine
 
 #: Search radii in metres: each step looks this many times further than the one before.
 FIRST_RADIUS, WIDEN = 2.0, 8
-#: The search begins with the largest radius whose cubes hold at most so many targets each.
-CROWD = 64
+#: In each area the search begins with the largest radius whose cubes hold at most so many targets each.
+#: Areas are the cubes of this step, about 33 km wide.
+CROWD, AREA_STEP = 64, 4
 AXES = ("x", "y", "z")
 
 
@@ -30,15 +31,6 @@ def cube(radius: float) -> dict[str, Column]:
     return {f"__c{a}": F.floor(F.col(f"__{a}") / (2 * radius)) for a in AXES}
 
 
-def cubes_in_reach(frame: DataFrame, radius: float) -> DataFrame:
-    """One row for each of the eight cubes that hold all points within ``radius``: two on each axis."""
-    for a in AXES:
-        at = F.col(f"__{a}") / (2 * radius)
-        beside = F.when(at - F.floor(at) < 0.5, -1).otherwise(1)
-        frame = frame.withColumn(f"__c{a}", F.explode(F.array(F.floor(at), F.floor(at) + beside)))
-    return frame
-
-
 def cubes_touched(frame: DataFrame, size: float, radius: float) -> DataFrame:
     """One row for each cube of :func:`cube` (``size``) that has points within ``radius``, which is at most the cube's width."""
     for a in AXES:
@@ -54,32 +46,38 @@ def nearest(points: DataFrame, targets: DataFrame, store, group: tuple[str, ...]
     point never gets a target of its own name, and the lowest name on a tie.  Points without a target
     within ``within_m`` are left out.  ``store(frame, name)`` writes a table and reads it back.
 
-    The search goes in widening circles.  Points that found their target within the circle are done,
-    so few are left where targets are dense; the others look again, further out."""
+    The search goes in widening circles.  In each area it begins with circles that suit the densest
+    place there, so that most points find their target at once; the others look again, further out."""
     targets = store(positions(targets.select("latitude", "longitude", F.col("name").alias("target"), *group)), "targets")
     limit = min(within_m / 1000 / EARTH_RADIUS_KM, math.pi)
     radii = [FIRST_RADIUS / 1000 / EARTH_RADIUS_KM]
     while radii[-1] < min(limit, 2):
         radii.append(min(radii[-1] * WIDEN, 2.0))
-    cubes = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), *[c.alias(n) for n, c in cube(r).items()])
-                                for i, r in enumerate(radii)]))
-    crowds = targets.select(*group, cubes.alias("c")).groupBy(*group, "c").count().groupBy("c.i").agg(F.max("count").alias("most"))
-    start = max([r.i for r in crowds.where(F.col("most") <= CROWD).collect()], default=0 if not targets.isEmpty() else len(radii) - 1)
-    left, found = store(positions(points).withColumn("__row", F.monotonically_increasing_id()), "points"), []
-    for step, radius in list(enumerate(radii))[start:]:
-        key = [*group, *cube(radius)]
+    widest = min(AREA_STEP, len(radii) - 1)
+    area = cube(2 * radii[widest])
+    cubes = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), *cube(2 * r).values()) for i, r in enumerate(radii[:widest + 1])]))
+    crowds = targets.select(*group, *[c.alias(n) for n, c in area.items()], cubes.alias("c")).groupBy(*group, *area, "c").count()
+    starts = (crowds.groupBy(*group, *area, "c.i").agg(F.max("count").alias("most"))
+              .groupBy(*group, *area).agg(F.max(F.when(F.col("most") <= CROWD, F.col("i")).otherwise(0)).alias("start")))
+    points = store(positions(points).withColumns(area).join(starts, [*group, *area], "left").drop(*area)
+                   .withColumns({"__row": F.monotonically_increasing_id(), "start": F.coalesce("start", F.lit(widest))}), "points")
+    first, final = points.agg(F.min("start"), F.max("start")).first()
+    left, found = points.where(F.col("start") == first), []
+    for step, radius in list(enumerate(radii))[first if first is not None else -1:]:
         chord = F.sqrt(reduce(Column.__add__, [(F.col(f"p.__{a}") - F.col(f"t.__{a}")) ** 2 for a in AXES]))
-        near = (cubes_in_reach(left, radius).alias("p").join(targets.withColumns(cube(radius)).alias("t"), key)
-                .where("p.name != t.target").groupBy("__row").agg(F.min(F.struct(chord.alias("chord"), "target")).alias("near")))
         last = step == len(radii) - 1
-        checked = store(left.join(near.where(F.lit(last) | (F.col("near.chord") <= radius)), "__row", "left"), f"step{step}")
+        looking = cubes_touched(left.select("__row", "name", *group, *[f"__{a}" for a in AXES]), 2 * radius, radius)
+        near = (looking.alias("p").join(targets.drop("latitude", "longitude").withColumns(cube(2 * radius)).alias("t"), [*group, *area])
+                .where("p.name != t.target").where(F.lit(last) | (chord <= radius))
+                .groupBy("__row").agg(F.min(F.struct(chord.alias("chord"), "target")).alias("near")))
+        checked = store(left.join(near, "__row", "left"), f"step{step}")
         found.append(checked.where("near is not null"))
-        left = checked.where("near is null").drop("near")
-        if last or left.isEmpty():
+        left = checked.where("near is null").drop("near").unionByName(points.where(F.col("start") == step + 1))
+        if last or (step >= final and left.isEmpty()):
             break
     distance = 2 * EARTH_RADIUS_KM * 1000 * F.asin(F.least(F.col("near.chord") / 2, F.lit(1.0)))
     return (reduce(DataFrame.unionAll, found).withColumns({"target": F.col("near.target"), "distance_m": distance})
-            .where(F.col("distance_m") <= within_m).drop("near", "__row", *[f"__{a}" for a in AXES]))
+            .where(F.col("distance_m") <= within_m).drop("near", "start", "__row", *[f"__{a}" for a in AXES]))
 
 
 def nearest_competitor(clean: DataFrame, store) -> DataFrame:

@@ -61,3 +61,19 @@ def test_markets_borrow_the_nearest_known_location(spark, scratch):
            locate_markets(markets, lookup, store_in(spark, scratch)).collect()}
     assert got == {"a": ("Philadelphia, PA", 0), "b": ("Philadelphia, PA", 1.11), "c": ("Boston, MA", 1.11),
                    "d": ("Boston, MA", 0), "e": ("Unknown", None), "f": ("Philadelphia, PA", 1.11)}
+
+
+def test_sparse_places_skip_the_small_circles_of_dense_ones(spark, scratch):
+    rng = np.random.default_rng(9)
+    town = [(f"t{i}", "Thai", *(40 + rng.normal(size=2) * 0.0005).tolist()) for i in range(1500)]
+    farms = [(f"f{i}", "Thai", -30 + i // 20 * 0.05, 20 + i % 20 * 0.05) for i in range(400)]
+    stored, store = {}, store_in(spark, scratch)
+
+    def counted(frame, name):
+        table = store(frame, name)
+        stored[name] = table.count()
+        return table
+
+    found = nearest_competitor(spark.createDataFrame(town + farms, PLACE), counted)
+    assert found.where("distance_m is null").count() == 0
+    assert sum(n for name, n in stored.items() if name.startswith("step")) < 1.5 * len(town + farms)
