@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitegap.functions.columns import zip_from_number
@@ -12,6 +12,7 @@ from sitegap.operators.changes import MERGED_COLUMNS, listing_history
 from sitegap.operators.insights import score_band
 from sitegap.operators.markets import indexed_rows, market_partials
 from sitegap.operators.places import keep_mask
+from sitegap.operators.scoring import attach_rent, score_priced
 from sitegap.sources.tables import month_columns
 
 #: Months are counted from year 0, so that those between two are a range of numbers.
@@ -44,27 +45,45 @@ def listing_versions(places: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def monthly_partials(versions: DataFrame, months: dict[int, date]) -> DataFrame:
-    """Market totals of each month (``period``).
+    """Market totals of each run of months in which a market stays the same, from ``period`` to ``last``.
 
-    Listings that share a market, a postal code and a span of months are added up before the span
-    is spread over its months, so a listing that never changes doesn't count once for each.  By then all
-    totals of a market are together: its months can be added up without moving them again."""
+    Listings that share a market, a postal code and a span of months are added up first.  A market's
+    spans are then cut where one of them begins or ends, so a market costs one row for each time it
+    changes, not one for each month."""
+    numbers, dates = zip(*sorted(months.items()))
+    months_before = {c: sum((F.col(c) > m).cast("int") for m in numbers) for c in ("since", "until")}
     category, coordinates = keep_mask(versions)
-    spans = market_partials(indexed_rows(versions.where(category & coordinates), keep=("since", "until")), ("since", "until"))
-    periods = F.array(*[F.struct(F.lit(m).alias("month"), F.lit(d).alias("period")) for m, d in sorted(months.items())])
-    inside = F.filter(periods, lambda p: (p["month"] >= F.col("since")) & (p["month"] < F.col("until")))
-    parts = int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (spans.repartition(parts, "cell_id", "cuisine_type")
-            .withColumn("period", F.explode(inside["period"])).drop("since", "until"))
+    counted = versions.where(category & coordinates).withColumns(months_before).where("since < until")
+    spans = market_partials(indexed_rows(counted, keep=("since", "until")), ("since", "until"))
+    market = Window.partitionBy("cell_id", "cuisine_type")
+    turns = F.array_sort(F.array_union(*[F.collect_set(c).over(market) for c in ("since", "until")]))
+    cut = spans.withColumn("turns", turns).withColumn(
+        "turns", F.filter("turns", lambda t: t.between(F.col("since"), F.col("until"))))
+    turn = F.explode(F.sequence(F.lit(1), F.size("turns") - 1)).alias("turn")
+    period, last = (F.get(F.array(*map(F.lit, dates)), at) for at in (
+        F.get("turns", F.col("turn") - 1), F.get("turns", F.col("turn")) - 1))
+    return cut.select("*", turn).select("*", period.alias("period"), last.alias("last")).drop("since", "until", "turns", "turn")
 
 
 def monthly_rents(rent_wide: DataFrame, months: dict[int, date]) -> DataFrame:
-    """The mean positive rent of each postal code in each of the given months."""
-    entries = [F.struct(F.lit(d).alias("period"), F.col(f"rent_{d:%Y_%m_%d}").cast("double").alias("rent_index"))
+    """For each postal code a map (``rent_index``) from the given months to its mean positive rent."""
+    entries = [F.struct(F.lit(d).alias("period"), F.col(f"rent_{d:%Y_%m_%d}").cast("double").alias("rent"))
                for d in months.values()]
     return (rent_wide.select(zip_from_number(F.col("region_name")).alias("zip_code"), F.inline(F.array(*entries)))
-            .where("zip_code is not null and rent_index > 0 and not isnan(rent_index)")
-            .groupBy("zip_code", "period").agg(F.avg("rent_index").alias("rent_index")))
+            .where("zip_code is not null and rent > 0 and not isnan(rent)")
+            .groupBy("zip_code", "period").agg(F.avg("rent").alias("rent"))
+            .groupBy("zip_code").agg(F.map_from_entries(F.collect_list(F.struct("period", "rent"))).alias("rent_index")))
+
+
+def score_months(markets: DataFrame, rents: DataFrame, months: dict[int, date]) -> DataFrame:
+    """The scores of each month, from the markets of :func:`monthly_partials` and :func:`monthly_rents`.
+
+    Rents are joined before a market is spread over its months, so no row of a single month is shuffled."""
+    priced = attach_rent(markets, rents)
+    inside = F.filter(F.array(*map(F.lit, sorted(months.values()))), lambda d: d.between(F.col("period"), F.col("last")))
+    monthly = F.transform(inside, lambda d: F.struct(d.alias("period"), F.try_element_at("rent_index", d).alias("rent_index")))
+    others = [c for c in priced.columns if c not in ("period", "last", "rent_index")]
+    return score_priced(priced.select(*others, F.inline(monthly)), by=("period",))
 
 
 def backtest_scores(monthly: DataFrame, months: int = 12) -> DataFrame:

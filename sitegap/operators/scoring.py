@@ -17,17 +17,15 @@ from sitegap.sources.schemas import SCORE_COLUMNS
 DEFAULT_WEIGHTS = (0.4, 0.3, 0.3)  # supply gap, low rent, demand
 
 
-def attach_rent(markets: DataFrame, rents: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def attach_rent(markets: DataFrame, rents: DataFrame) -> DataFrame:
     """Left join on the five-character key of dominant_zip; adds join_key and rent_index.
 
-    ``by`` names columns of both tables that must be equal, too, such as the month.
-
     ``rents`` has one row per zip_code (see ``rent_by_zip``), so market rows never
     multiply.  The rent side is tiny; Spark broadcasts it when its measured size is under
     the broadcast threshold and falls back to a shuffle join otherwise."""
     keyed = markets.withColumn("join_key", rent_join_key(F.col("dominant_zip")))
-    r = rents.select(F.col("zip_code").alias("join_key"), F.col("rent_index"), *by)
-    return keyed.join(r, ["join_key", *by], "left")
+    r = rents.select(F.col("zip_code").alias("join_key"), F.col("rent_index"))
+    return keyed.join(r, "join_key", "left")
 
 
 def match_stats(joined: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -77,12 +75,16 @@ def weighted_score(weights=DEFAULT_WEIGHTS) -> Column:
     return F.round(total * 100, 2)
 
 
-def score_markets(markets: DataFrame, rents: DataFrame, weights=DEFAULT_WEIGHTS, by: tuple[str, ...] = ()) -> DataFrame:
-    """Scored markets in export column order, after ``by``; one row per market, scores in [0, 100].
+def score_priced(joined: DataFrame, weights=DEFAULT_WEIGHTS, by: tuple[str, ...] = ()) -> DataFrame:
+    """Scores of markets that carry their rent, in export column order after ``by``.
+
+    Markets with equal values in ``by`` are scored on their own."""
+    return with_factors(joined, by=by).withColumn("void_score", weighted_score(weights)).select(*by, *SCORE_COLUMNS)
+
 
-    Markets with equal values in ``by`` are scored on their own, with the rents that have the same."""
-    f = with_factors(attach_rent(markets, rents, by), by=by)
-    return f.withColumn("void_score", weighted_score(weights)).select(*by, *SCORE_COLUMNS)
+def score_markets(markets: DataFrame, rents: DataFrame, weights=DEFAULT_WEIGHTS) -> DataFrame:
+    """Scored markets in export column order; one row per market, scores in [0, 100]."""
+    return score_priced(attach_rent(markets, rents), weights)
 
 
 def score_factors(markets: DataFrame, rents: DataFrame, weights=DEFAULT_WEIGHTS) -> DataFrame:

@@ -289,10 +289,10 @@ def backfill_monthly_scores(spark: SparkSession, d: str) -> DataFrame:
     if not months:
         return spark.createDataFrame([], StructType([StructField("period", DateType()), *schemas.SCORES]))
     versions = backfill.listing_versions(_places(spark, d), changes)
-    mk.markets_from_partials(backfill.monthly_partials(versions, months), ("period",)).write.parquet(f"{out}/markets")
+    mk.markets_from_partials(backfill.monthly_partials(versions, months), ("period", "last")).write.parquet(f"{out}/markets")
     backfill.monthly_rents(rent_wide, months).write.parquet(f"{out}/rents")
     markets, rents = (spark.read.parquet(f"{out}/{table}") for table in ("markets", "rents"))
-    sc.score_markets(markets, rents, by=("period",)).write.parquet(f"{out}/scores")
+    backfill.score_months(markets, rents, months).write.parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
 
 

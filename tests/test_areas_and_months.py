@@ -110,6 +110,33 @@ def test_months_of_a_market_are_added_up_where_it_is(spark, sf001):
     assert "hashpartitioning(cell_id" in plan and "hashpartitioning(period" not in plan
 
 
+def test_a_market_costs_one_row_for_each_time_it_changes(spark):
+    months = {24300 + m: dt.date(2025, m, 28) for m in (1, 2, 3, 5, 6, 7)}  # the rents lack month 4
+    spans = [(0, 24303, "1", 4.0), (24306, backfill.NO_MONTH, "1", 4.0), (0, backfill.NO_MONTH, "2", 2.0), (24304, 24305, "2", 1.0)]
+    versions = spark.createDataFrame(
+        [(*span, lat, -80.0, 10, "Thai, Restaurants") for span, lat in zip(spans, (40.0, 40.0, 41.0, 41.0))],
+        "since int, until int, postal_code string, stars double, latitude double, longitude double, review_count long, categories string")
+    markets = markets_from_partials(backfill.monthly_partials(versions, months), ("period", "last"))
+    assert sorted((r.dominant_zip, r.period.month, r.last.month, r.avg_rating) for r in markets.collect()) == [
+        ("1", 1, 2, 4.0), ("1", 6, 7, 4.0), ("2", 1, 7, 2.0)]
+    rents = spark.createDataFrame([("00001", {months[24301]: 5.0, months[24306]: 7.0})], "zip_code string, rent_index map<date, double>")
+    scores = backfill.score_months(markets, rents, months)
+    assert sorted((r.dominant_zip, r.period.month, r.rent_index) for r in scores.collect()) == [
+        ("1", 1, 5.0), ("1", 2, None), ("1", 6, 7.0), ("1", 7, None),
+        ("2", 1, 5.0), ("2", 2, None), ("2", 3, None), ("2", 5, None), ("2", 6, 7.0), ("2", 7, None)]
+
+
+def test_markets_that_change_are_cut_at_each_change(spark):
+    months = {24300 + m: dt.date(2025, m, 28) for m in range(1, 7)}
+    spans = [(0, backfill.NO_MONTH), (24303, 24305), (24304, backfill.NO_MONTH)]
+    versions = spark.createDataFrame(
+        [(*span, "1", 4.0, 40.0, -80.0, 10, "Thai, Restaurants") for span in spans],
+        "since int, until int, postal_code string, stars double, latitude double, longitude double, review_count long, categories string")
+    markets = markets_from_partials(backfill.monthly_partials(versions, months), ("period", "last"))
+    assert sorted((r.period.month, r.last.month, r.competitor_count) for r in markets.collect()) == [
+        (1, 2, 1), (3, 3, 2), (4, 4, 3), (5, 6, 2)]
+
+
 def test_markets_are_added_up_without_a_join(spark):
     totals = spark.createDataFrame(
         [("c", "Thai", code, n, 4.0 * n, n, 10 * n, n, 1.0 * n, 2.0 * n) for code, n in (("2", 2), ("1", 2), (None, 5))],
