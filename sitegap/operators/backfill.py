@@ -91,15 +91,16 @@ def backtest_scores(monthly: DataFrame, months: int = 12) -> DataFrame:
 
     ``monthly`` is a stored table of monthly scores.  A month takes part when that later month is
     scored, too; a market without a row there has no competitors and no reviews left."""
-    scored = monthly.select("period", month_number(F.col("period")).alias("month"), "cell_id", "cuisine_type", "void_score",
-                            "competitor_count", F.coalesce("total_reviews", F.lit(0)).alias("total_reviews"))
-    later = scored.select((F.col("month") - months).alias("month"), "cell_id", "cuisine_type",
-                          F.col("competitor_count").alias("later_count"), F.col("total_reviews").alias("later_reviews"))
-    return (scored.join(later.select("month").distinct(), "month", "left_semi")
-            .join(later, ["month", "cell_id", "cuisine_type"], "left")
-            .groupBy("period", score_band(F.col("void_score")).alias("band"))
-            .agg(F.count(F.lit(1)).alias("markets"), F.count("later_count").alias("surviving"),
-                 F.sum("competitor_count").alias("competitors_before"),
-                 F.sum(F.coalesce("later_count", F.lit(0))).alias("competitors_after"),
-                 F.sum("total_reviews").alias("reviews_before"),
-                 F.sum(F.coalesce("later_reviews", F.lit(0))).alias("reviews_after")))
+    scored = monthly.select("period", month_number(F.col("period")).alias("month"), "cell_id", "cuisine_type",
+                            score_band(F.col("void_score")).alias("band"), "competitor_count",
+                            F.coalesce("total_reviews", F.lit(0)).alias("total_reviews"))
+    # A market has one row a month, so the frame holds that of the later month or nothing.
+    then = Window.partitionBy("cell_id", "cuisine_type").orderBy("month").rangeBetween(months, months)
+    followed = scored.select("*", *[F.sum(c).over(then).alias(f"later_{c}") for c in ("competitor_count", "total_reviews")])
+    bands = followed.groupBy("period", "month", "band").agg(
+        F.count(F.lit(1)).alias("markets"), F.count("later_competitor_count").alias("surviving"),
+        F.sum("competitor_count").alias("competitors_before"),
+        F.coalesce(F.sum("later_competitor_count"), F.lit(0)).alias("competitors_after"),
+        F.sum("total_reviews").alias("reviews_before"),
+        F.coalesce(F.sum("later_total_reviews"), F.lit(0)).alias("reviews_after"))
+    return bands.join(scored.select((F.col("month") - months).alias("month")).distinct(), "month", "left_semi").drop("month")

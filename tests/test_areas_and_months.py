@@ -165,3 +165,11 @@ def test_backtest_follows_markets(spark):
     columns = ["period", "band", "markets", "surviving", "competitors_before", "competitors_after", "reviews_before", "reviews_after"]
     assert sorted(map(tuple, backfill.backtest_scores(monthly).select(columns).collect())) == [
         (day(2024, 1, 31), "0-20", 2, 1, 3, 3, 5, 50), (day(2024, 1, 31), "none", 1, 0, 4, 0, 1, 0)]
+
+
+def test_backtest_moves_monthly_scores_once(spark, scratch):
+    spark.range(1000).selectExpr(
+        "add_months(date'2024-01-31', int(id % 20)) as period", "string(id div 20) as cell_id", "'Thai' as cuisine_type",
+        "double(id % 100) as void_score", "id as competitor_count", "id as total_reviews").write.parquet(f"{scratch}/scores")
+    plan = backfill.backtest_scores(spark.read.parquet(f"{scratch}/scores"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(cell_id") == 1 and "LeftOuter" not in plan
